@@ -217,3 +217,21 @@ def missing_pages(requests: DataFrame, served: DataFrame, course_fetches: DataFr
     return (missing.join(failures, ["term_id", "subject_id"], "left")
             .select("term_id", "subject_id", "url",
                     F.coalesce(F.col("failed_fetches"), F.lit(0)).cast("long").alias("failed_fetches")))
+
+
+# ------------------------------------------------------------ page store ----
+
+def latest_page_fetches(portal_fetches: DataFrame, course_fetches: DataFrame) -> DataFrame:
+    """The usable fetch of every URL of both page tables, tagged with its source."""
+    cols = ("page_id", "fetched_at", "html")
+    portal = good_pages(portal_fetches, cols).select(F.lit("portal").alias("source"), "url", *cols)
+    course = good_pages(course_fetches, cols).select(F.lit("course").alias("source"), "url", *cols)
+    return portal.unionByName(course)
+
+
+def page_elements(portal_fetches: DataFrame, course_fetches: DataFrame) -> DataFrame:
+    """Element rows (select, option, h2, a, table, td) of every good page."""
+    cols = ("page_id", "fetched_at", "html")
+    pages = (good_pages(portal_fetches, cols).unionByName(good_pages(course_fetches, cols)))
+    els = elements(pages, keep=("page_id",), spread=True)
+    return els.select("page_id", "pos", "tag", "elem_id", "classes", "href", "value", "text", "first_text")

@@ -53,6 +53,22 @@ class CatalogBuild:
         return cls(tables.portal_pages(spark, base_dir), tables.course_pages(spark, base_dir),
                    tables.enrollment_lines(spark, base_dir))
 
+    def use(self, **frames: DataFrame) -> "CatalogBuild":
+        """Replace named steps with given frames (e.g. tables already written).
+
+        Everything built afterwards from those steps reads the given frames.
+        """
+        for name, df in frames.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise AttributeError(f"unknown build step: {name}")
+            self.__dict__[name] = df
+        return self
+
+    def restrict_terms(self, term_ids: list[str]) -> "CatalogBuild":
+        """Build only the given terms: every active-term driven step follows."""
+        from pyspark.sql import functions as F
+        return self.use(active_terms=self.active_terms.filter(F.col("term_id").isin(list(term_ids))))
+
     # ------------------------------------------------------ discovery ----
     @cached_property
     def good_portal(self) -> DataFrame:
