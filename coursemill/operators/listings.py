@@ -23,9 +23,14 @@ LISTING_TABLE_CLASS = "datadisplaytable"
 TITLE_CLASS = "nttitle"
 BODY_CLASS = "ntdefault"
 
-_by_page = Window.partitionBy("page_id")
-_in_order = Window.partitionBy("page_id").orderBy("pos")
-_so_far = _in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _by_page():
+    return Window.partitionBy("page_id")
+
+
+def _so_far():
+    """Cells of the page up to and including the current one."""
+    return Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding,
+                                                                    Window.currentRow)
 
 
 def good_listing_pages_html(course_fetches: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def listing_cells(listing_pages: DataFrame) -> DataFrame:
     """
     els = elements(listing_pages, tags=("table", "td"), keep=("page_id", "term_in"), text_tags=("td",))
     is_listing_table = (F.col("tag") == "table") & F.array_contains("classes", LISTING_TABLE_CLASS)
-    tables = F.collect_list(F.when(is_listing_table, F.col("pos"))).over(_by_page)
+    tables = F.collect_list(F.when(is_listing_table, F.col("pos"))).over(_by_page())
     visits = (els.withColumn("listing_tables", tables)
               .filter(F.col("tag") == "td")
               .select("page_id", "term_in", "pos", "classes", "text", "first_text",
@@ -80,7 +85,7 @@ def _with_state(cells: DataFrame) -> DataFrame:
                           parsed.getField("title").alias("title")))
     start = F.struct(F.lit(True).alias("valid"), F.lit("").alias("subject"),
                      F.lit("").alias("number"), F.lit("").alias("title"))
-    return cells.withColumn("state", F.coalesce(F.last(own, ignorenulls=True).over(_so_far), start))
+    return cells.withColumn("state", F.coalesce(F.last(own, ignorenulls=True).over(_so_far()), start))
 
 
 def carry_title(cells: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def scraped_courses(cells: DataFrame) -> DataFrame:
 
 def rejected_titles(cells: DataFrame) -> DataFrame:
     """Title cells that fail the pattern, with the description cells lost behind each."""
-    group = F.sum(F.when(F.col("kind") == "title", 1).otherwise(0)).over(_so_far)
+    group = F.sum(F.when(F.col("kind") == "title", 1).otherwise(0)).over(_so_far())
     grouped = cells.withColumn("grp", group)
     bodies = F.sum(F.when(F.col("kind") == "body", 1).otherwise(0)).over(
         Window.partitionBy("page_id", "grp"))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from coursemill.functions.text import time_of_day
 from coursemill.operators.normalize import COURSE_KEY, SECTION_KEY
 
-_ZERO = F.lit(0).cast("long")
+
+def _zero() -> F.Column:
+    return F.lit(0).cast("long")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -35,7 +37,7 @@ def null_key_courses(courses_df: DataFrame, sections_df: DataFrame) -> DataFrame
                                                       "subject", "number", "title")
     return (_null_safe_join(courses_null, lost, COURSE_KEY, "left")
             .select("term_id", "course_id", "subject", "number", "title",
-                    F.coalesce(F.col("lost_sections"), _ZERO).cast("long").alias("lost_sections")))
+                    F.coalesce(F.col("lost_sections"), _zero()).cast("long").alias("lost_sections")))
 
 
 def conflicting_sections(sections_df: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def enrollment_profile(enrollment_df: DataFrame, malformed: DataFrame, active: D
            .join(course_stats, "term_id", "left").join(crn_stats, "term_id", "left"))
     cols = ["rows", "malformed", "courses", "null_title_courses", "crns", "conflicting_crns",
             "null_sec_crns", "blank_day_rows", "midnight_start_rows"]
-    return out.select("term_id", *[F.coalesce(F.col(c), _ZERO).cast("long").alias(c) for c in cols])
+    return out.select("term_id", *[F.coalesce(F.col(c), _zero()).cast("long").alias(c) for c in cols])
 
 
 def term_coverage(terms_df: DataFrame, active: DataFrame, subjects_df: DataFrame, missing: DataFrame,
@@ -135,5 +137,5 @@ def term_coverage(terms_df: DataFrame, active: DataFrame, subjects_df: DataFrame
     is_active = F.coalesce(F.col("active"), F.lit(False))
     names = ["subjects", "missing_listings", "enrollment_rows", "documents"]
     return out.select(F.col("id").alias("term_id"), "label", is_active.alias("active"),
-                      *[F.when(is_active, F.coalesce(F.col(n), _ZERO)).otherwise(_ZERO).cast("long").alias(n)
+                      *[F.when(is_active, F.coalesce(F.col(n), _zero())).otherwise(_zero()).cast("long").alias(n)
                         for n in names])

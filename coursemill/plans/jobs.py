@@ -49,7 +49,7 @@ def _active_ids(build: CatalogBuild) -> list[str]:
     return sorted({r.term_id for r in build.active_terms.select("term_id").distinct().collect()})
 
 
-def _write_for_terms(spark: SparkSession, df: DataFrame, path: str, terms: list[str],
+def replace_term_partitions(spark: SparkSession, df: DataFrame, path: str, terms: list[str],
                      empty_terms: list[str]) -> None:
     """Replace the partitions of ``terms`` with ``df``; empty the ``empty_terms``."""
     write_term_partitions(df.filter(F.col("term_id").isin(terms)), path)
@@ -71,9 +71,9 @@ def ingest_enrollment(build: CatalogBuild, out_dir: str) -> DataFrame:
     spark = build.lines.sparkSession
     terms = _active_ids(build)
     export_repaired_csv(build, out_dir)
-    _write_for_terms(spark, build.malformed_lines, _join(out_dir, "quarantine", "malformed_lines"), terms, [])
+    replace_term_partitions(spark, build.malformed_lines, _join(out_dir, "quarantine", "malformed_lines"), terms, [])
     path = _join(out_dir, "tables", "enrollment")
-    _write_for_terms(spark, build.enrollment, path, terms, [])
+    replace_term_partitions(spark, build.enrollment, path, terms, [])
     return _read_back(spark, path, build.enrollment, terms)
 
 
@@ -87,7 +87,7 @@ def ingest_course_descriptions(build: CatalogBuild, out_dir: str) -> DataFrame:
     terms = _active_ids(build)
     build.missing_pages.write.mode("overwrite").parquet(_join(out_dir, "reports", "missing_pages"))
     path = _join(out_dir, "tables", "course_desc")
-    _write_for_terms(spark, build.course_descriptions, path, terms, [])
+    replace_term_partitions(spark, build.course_descriptions, path, terms, [])
     return _read_back(spark, path, build.course_descriptions, terms)
 
 
@@ -211,14 +211,14 @@ def refresh_catalog_terms(build: CatalogBuild, out_dir: str, term_ids: list[str]
     active = _active_ids(build)
     gone = [t for t in wanted if t not in active]
     path = _join(out_dir, "tables", "enrollment")
-    _write_for_terms(spark, build.enrollment, path, active, gone)
+    replace_term_partitions(spark, build.enrollment, path, active, gone)
     enrollment = _read_back(spark, path, build.enrollment, active)
     path = _join(out_dir, "tables", "course_desc")
-    _write_for_terms(spark, build.course_descriptions, path, active, gone)
+    replace_term_partitions(spark, build.course_descriptions, path, active, gone)
     descriptions = _read_back(spark, path, build.course_descriptions, active)
     build.use(enrollment=enrollment, course_descriptions=descriptions)
     for name, df in _table_frames(build).items():
-        _write_for_terms(spark, df, _join(out_dir, "tables", name), active, gone)
+        replace_term_partitions(spark, df, _join(out_dir, "tables", name), active, gone)
     build.release()
     return _counts(spark, out_dir, TABLES, wanted)
 
