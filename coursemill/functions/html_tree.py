@@ -165,6 +165,15 @@ class _TreeBuilder(HTMLParser):
         while self.stack and self.stack[-1].tag not in tags and self.stack[-1].tag != "html":
             self.stack.pop()
 
+    def _table_context(self) -> str:
+        """Nearest table-structure element on the stack, or ``body`` when none."""
+        for node in reversed(self.stack):
+            if node.tag in ("td", "th", "tr", "tbody", "thead", "tfoot", "table", "caption"):
+                return node.tag
+            if node.tag in ("html", "template"):
+                break
+        return "body"
+
     def _foster_target(self):
         for node in reversed(self.stack):
             if node.tag == "table":
@@ -262,9 +271,18 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
         if tag == "a" and any(n.tag == "a" for n in self.stack):
             self._pop_until({"a"})
-        in_table = self._in_scope("table", TABLE_SCOPE_LIMITS)
-        if in_table and tag in TABLE_PARTS:
-            if tag == "table":
+        if tag in TABLE_PARTS:
+            context = self._table_context()
+            if context in ("td", "th") and tag != "table":
+                # A new row part ends the open cell first.
+                self._pop_until({context})
+                context = self._table_context()
+            if context == "body":
+                if tag != "table":
+                    return  # row parts outside any table are ignored
+            elif context in ("td", "th"):
+                pass  # a table inside a cell nests
+            elif tag == "table":
                 self._pop_until({"table"})
             elif tag in TABLE_SECTIONS or tag in ("caption", "colgroup"):
                 self._pop_to_context({"table"})
@@ -277,10 +295,6 @@ class _TreeBuilder(HTMLParser):
                 if self.current.tag == "table":
                     self._open("tbody", {})
             elif tag in ("td", "th"):
-                if self._in_scope("td", TABLE_SCOPE_LIMITS) or self._in_scope("th", TABLE_SCOPE_LIMITS):
-                    self._pop_to_context({"td", "th"})
-                    if self.current.tag in ("td", "th"):
-                        self.stack.pop()
                 self._pop_to_context({"table", "tbody", "thead", "tfoot", "tr"})
                 if self.current.tag == "table":
                     self._open("tbody", {})
