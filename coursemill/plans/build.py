@@ -185,7 +185,14 @@ class CatalogBuild:
 
     @cached_property
     def parsed_lines(self) -> DataFrame:
-        return feeds.parse_feed_lines(self.lines, self.active_terms)
+        """Every data line of the current feeds, parsed once and staged.
+
+        Loaded rows and quarantined lines, courses, sections, blocks and the
+        profiles all read it; staging it keeps the parse from running once
+        per consumer (their differing column needs would otherwise give each
+        its own exchange).
+        """
+        return self._keep(feeds.parse_feed_lines(self.lines, self.active_terms))
 
     @cached_property
     def enrollment(self) -> DataFrame:
@@ -218,15 +225,8 @@ class CatalogBuild:
 
     @cached_property
     def keyed_enrollment(self) -> DataFrame:
-        """Loaded rows shuffled once on the section pair key and staged.
-
-        Sections, courses and blocks all read it; staging it once keeps the
-        feed parse from running again for each of them (their differing
-        column needs would otherwise give each its own exchange).  The
-        staged relation keeps its hash partitioning, so the steps after it
-        still do not shuffle.
-        """
-        return self._keep(normalize.keyed_enrollment(self.enrollment))
+        """Loaded rows shuffled once on the section pair key."""
+        return normalize.keyed_enrollment(self.enrollment)
 
     @cached_property
     def sections_with_rows(self) -> DataFrame:
