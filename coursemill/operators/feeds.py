@@ -86,10 +86,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     the header text is then picked with a join on one row per file.
     """
     first = lines.groupBy("url").agg(F.min("line_no").alias("header_no"))
+    # Copies of the header line are identical rows, so a plain distinct (a
+    # hash aggregation on the keys) collapses them.
     return (lines.withColumnRenamed("line_no", "header_no")
             .join(first, ["url", "header_no"], "left_semi")
             .select("url", "header_no", F.col("line").alias("header_raw"))
-            .dropDuplicates(["url"]))
+            .distinct())
 
 
 def _canonical_lookup() -> F.Column:
