@@ -107,7 +107,7 @@ def header_fields(headers: DataFrame) -> DataFrame:
     return (headers.select("url", F.posexplode(csv_fields_lenient(repair_quotes("header_raw"))))
             .select("url", (F.col("pos") + 1).cast("int").alias("position"),
                     csv_unquote(F.col("col")).alias("name"))
-            .withColumn("column", F.element_at(lookup, F.lower(unicode_trim("name")))))
+            .withColumn("column", F.try_element_at(lookup, F.lower(unicode_trim("name")))))
 
 
 def feed_headers(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ Output layout under ``out_dir``::
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,39 +102,81 @@ def _read_files(spark: SparkSession, out_dir: str, names: list[str]) -> DataFram
             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
 
 
-def export_terms_json(build: CatalogBuild, out_dir: str) -> DataFrame:
-    """Write terms.json: every listed term as {id, label}, in page order."""
+def _term_file(prefix: str, suffix: str = ".json") -> F.Column:
+    return F.concat(F.lit(prefix), F.col("term_id"), F.lit(suffix))
+
+
+def _terms_arrays(build: CatalogBuild):
+    """terms.json: every listed term as {id, label}, in page order."""
     spark = build.lines.sparkSession
     elements = build.terms.select(F.lit("terms.json").alias("file_name"), "pos",
                                   F.to_json(F.struct("id", "label")).alias("element"))
-    files = spark.createDataFrame([("terms.json",)], "file_name string")
-    names = publish_json_arrays(elements, files, out_dir, ["pos"])
-    return _read_files(spark, out_dir, names)
+    files = spark.createDataFrame([("terms.json", None)], "file_name string, term_id string")
+    return elements, files, ["pos"]
 
 
-def _term_file(prefix: str, suffix: str = ".json") -> F.Column:
-    return F.concat(F.lit(prefix), F.col("term_id"), F.lit(suffix))
+def _subjects_arrays(build: CatalogBuild):
+    """subjects_<term>.json per active term: {id, label} in page order."""
+    files = build.active_terms.select(_term_file("subjects_").alias("file_name"), "term_id").distinct()
+    elements = build.subjects.select(_term_file("subjects_").alias("file_name"), "pos",
+                                     F.to_json(F.struct("id", "label")).alias("element"))
+    return elements, files, ["pos"]
+
+
+def _catalog_arrays(build: CatalogBuild):
+    """catalog_<term>.json per active term: {"course": document} per catalog row."""
+    files = build.active_terms.select(_term_file("catalog_").alias("file_name"), "term_id").distinct()
+    elements = build.catalog.select(_term_file("catalog_").alias("file_name"), "course_id", "description",
+                                    F.concat(F.lit('{"course":'), F.col("course_json"), F.lit("}"))
+                                    .alias("element"))
+    return elements, files, ["course_id", "description"]
+
+
+def _publish(build: CatalogBuild, out_dir: str, arrays) -> tuple[list[str], DataFrame]:
+    """Publish one kind of JSON array file; describe each file (one row per file).
+
+    The elements are kept while they are written and counted, so they are
+    computed once; the description (one row per published file, a handful
+    per active term) is materialized before they are released.
+    """
+    spark = build.lines.sparkSession
+    elements, files, order = arrays
+    elements = elements.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = publish_json_arrays(elements, files, out_dir, order)
+        counts = elements.groupBy("file_name").agg(F.count(F.lit(1)).alias("elements"))
+        described = (files.join(counts, "file_name", "left")
+                     .select("file_name", "term_id", F.coalesce(F.col("elements"), F.lit(0)).cast("long")
+                             .alias("elements")))
+        rows = described.collect()
+    finally:
+        elements.unpersist()
+    return names, spark.createDataFrame(rows, described.schema)
+
+
+def _with_content(spark: SparkSession, out_dir: str, names: list[str], described: DataFrame) -> DataFrame:
+    return described.join(_read_files(spark, out_dir, names), "file_name")
+
+
+def export_terms_json(build: CatalogBuild, out_dir: str) -> DataFrame:
+    """Write terms.json: every listed term as {id, label}, in page order."""
+    spark = build.lines.sparkSession
+    names, described = _publish(build, out_dir, _terms_arrays(build))
+    return _with_content(spark, out_dir, names, described).select("file_name", "content")
 
 
 def export_subjects_json(build: CatalogBuild, out_dir: str) -> DataFrame:
     """Write subjects_<term>.json per active term: {id, label} in page order."""
     spark = build.lines.sparkSession
-    files = build.active_terms.select("term_id", _term_file("subjects_").alias("file_name")).distinct()
-    elements = build.subjects.select(_term_file("subjects_").alias("file_name"), "pos",
-                                     F.to_json(F.struct("id", "label")).alias("element"))
-    names = publish_json_arrays(elements, files, out_dir, ["pos"])
-    return files.join(_read_files(spark, out_dir, names), "file_name").select("term_id", "file_name", "content")
+    names, described = _publish(build, out_dir, _subjects_arrays(build))
+    return _with_content(spark, out_dir, names, described).select("term_id", "file_name", "content")
 
 
 def export_catalog_json(build: CatalogBuild, out_dir: str) -> DataFrame:
     """Write catalog_<term>.json per active term: an array of {"course": document}."""
     spark = build.lines.sparkSession
-    files = build.active_terms.select("term_id", _term_file("catalog_").alias("file_name")).distinct()
-    elements = build.catalog.select(_term_file("catalog_").alias("file_name"), "course_id", "description",
-                                    F.concat(F.lit('{"course":'), F.col("course_json"), F.lit("}"))
-                                    .alias("element"))
-    names = publish_json_arrays(elements, files, out_dir, ["course_id", "description"])
-    return files.join(_read_files(spark, out_dir, names), "file_name").select("term_id", "file_name", "content")
+    names, described = _publish(build, out_dir, _catalog_arrays(build))
+    return _with_content(spark, out_dir, names, described).select("term_id", "file_name", "content")
 
 
 def export_repaired_csv(build: CatalogBuild, out_dir: str) -> DataFrame:
@@ -156,20 +199,18 @@ def publish_catalog(build: CatalogBuild, out_dir: str) -> DataFrame:
 
     Malformed lines and missing listings are written as reports, not fatal.
     Returns one row per published file with its kind, term and number of
-    top-level array elements.
+    top-level array elements (counted from the rows written, never by
+    reading a published file back whole).
     """
-    spark = build.lines.sparkSession
     enrollment = ingest_enrollment(build, out_dir)
     descriptions = ingest_course_descriptions(build, out_dir)
     build.use(enrollment=enrollment, course_descriptions=descriptions)
-    terms = export_terms_json(build, out_dir).select("file_name", F.lit("terms").alias("kind"),
-                                                     F.lit(None).cast("string").alias("term_id"), "content")
-    subjects = export_subjects_json(build, out_dir).select("file_name", F.lit("subjects").alias("kind"),
-                                                           "term_id", "content")
-    catalog = export_catalog_json(build, out_dir).select("file_name", F.lit("catalog").alias("kind"),
-                                                         "term_id", "content")
-    report = terms.unionByName(subjects).unionByName(catalog).select(
-        "file_name", "kind", "term_id", F.json_array_length("content").cast("long").alias("elements"))
+    reports = []
+    for kind, arrays in (("terms", _terms_arrays(build)), ("subjects", _subjects_arrays(build)),
+                         ("catalog", _catalog_arrays(build))):
+        _, described = _publish(build, out_dir, arrays)
+        reports.append(described.select("file_name", F.lit(kind).alias("kind"), "term_id", "elements"))
+    report = reports[0].unionByName(reports[1]).unionByName(reports[2])
     return report
 
 
