@@ -36,6 +36,8 @@ ELEMENT_FIELDS = [
 
 # Element kinds the extraction steps look at.
 PAGE_ELEMENT_TAGS = ("select", "option", "h2", "a", "table", "td")
+# Element rows handed back to Spark per output batch (flushed after a page).
+OUTPUT_ROWS = 4096
 
 
 def good_pages(fetches: DataFrame, columns: tuple[str, ...] = ("page_id", "fetched_at"),
@@ -93,14 +95,19 @@ def elements(pages: DataFrame, tags=PAGE_ELEMENT_TAGS, ids=(), keep=("page_id",)
     row_builder = html_tree.element_rows
 
     def parse_batches(batches):
+        # Input batches are bounded by Arrow's batch limits; output is
+        # flushed every few thousand rows so memory stays bounded by a page.
+        rows = []
         for batch in batches:
-            rows = []
             kept = batch[keep].itertuples(index=False, name=None)
             for key, html in zip(kept, batch["html"]):
                 for element in row_builder(html, tag_set, id_set, text_set):
                     rows.append(key + element)
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
+                if len(rows) >= OUTPUT_ROWS:
+                    yield pd.DataFrame.from_records(rows, columns=names)
+                    rows = []
+        if rows:
+            yield pd.DataFrame.from_records(rows, columns=names)
 
     source = pages.select(*keep, "html")
     if spread:
