@@ -139,3 +139,21 @@ def term_coverage(terms_df: DataFrame, active: DataFrame, subjects_df: DataFrame
     return out.select(F.col("id").alias("term_id"), "label", is_active.alias("active"),
                       *[F.when(is_active, F.coalesce(F.col(n), _zero())).otherwise(_zero()).cast("long").alias(n)
                         for n in names])
+
+
+def section_capacity(sections_df: DataFrame) -> DataFrame:
+    """Seats offered and taken per term and subject, over distinct sections.
+
+    A section counts once however many meetings it has; sections without a
+    subject are grouped under a NULL subject.  full_sections counts sections
+    whose current enrollment reaches their maximum.
+    """
+    full = (F.col("current_enrollment") >= F.col("max_enrollment")).cast("int")
+    return (sections_df.groupBy("term_id", "subject")
+            .agg(F.count(F.lit(1)).alias("sections"),
+                 F.sum("max_enrollment").alias("seats"),
+                 F.sum("current_enrollment").alias("enrolled"),
+                 F.sum(F.coalesce(full, F.lit(0))).alias("full_sections"))
+            .select("term_id", "subject", F.col("sections").cast("long").alias("sections"),
+                    F.col("seats").cast("long").alias("seats"), F.col("enrolled").cast("long").alias("enrolled"),
+                    F.col("full_sections").cast("long").alias("full_sections")))

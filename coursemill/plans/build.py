@@ -290,6 +290,10 @@ class CatalogBuild:
     def orphan_sections(self) -> DataFrame:
         return quality.orphan_sections(self.sections_with_rows.drop("spread"), self.section_blocks)
 
+    @cached_property
+    def section_capacity(self) -> DataFrame:
+        return quality.section_capacity(self.sections)
+
     @cached_property
     def title_variants(self) -> DataFrame:
         return quality.title_variants(self.courses)

@@ -263,6 +263,11 @@ def orphan_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     return _b(spark, base_dir).orphan_sections
 
 
+def section_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seats offered and taken per term and subject."""
+    return _b(spark, base_dir).section_capacity
+
+
 def title_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Course numbers listed under several titles."""
     return _b(spark, base_dir).title_variants

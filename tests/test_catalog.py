@@ -133,3 +133,25 @@ def test_profile_and_variants_on_odd_tables(spark, odd_dir):
         assert p.midnight_start_rows == sum(1 for r in mine if bf.clock(r["start_raw"]) == "00:00:00")
     for v in b.title_variants.collect():
         assert v.courses == len(v.titles) > 1
+
+
+def test_section_capacity_matches_python(spark, odd_dir):
+    b = CatalogBuild.from_tables(spark, odd_dir)
+    rows = [r.asDict() for r in b.enrollment.collect()]
+    sections = {(r["term_id"], r["subject"], r["number"], r["title"], r["crn"], r["sec"],
+                 r["max_enrollment"], r["current_enrollment"]) for r in rows}
+    expected = {}
+    for term, subj, _, _, _, _, mx, cur in sections:
+        e = expected.setdefault((term, subj), [0, 0, 0, 0, False, False])
+        e[0] += 1
+        if mx is not None:
+            e[1] += mx
+            e[4] = True
+        if cur is not None:
+            e[2] += cur
+            e[5] = True
+        if mx is not None and cur is not None and cur >= mx:
+            e[3] += 1
+    got = {(r.term_id, r.subject): (r.sections, r.seats, r.enrolled, r.full_sections)
+           for r in b.section_capacity.collect()}
+    assert got == {k: (v[0], v[1] if v[4] else None, v[2] if v[5] else None, v[3]) for k, v in expected.items()}
