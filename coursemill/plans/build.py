@@ -21,11 +21,12 @@ from coursemill.sources import tables
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    """Keep a small, portal-sized frame that several steps of one build read.
+    """Persist a frame that several steps of one build read.
 
-    Only frames derived from the portal's navigation pages (which do not
-    grow with the data) are kept; they are recomputed from lineage if an
-    executor holding them is lost.
+    Used for the portal-derived frames (small: the portal does not grow with
+    the data) and for the parsed feed lines, which every normalization
+    branch reads.  Spilled to disk when memory is short and recomputed from
+    lineage if an executor holding them is lost.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -38,6 +39,7 @@ class CatalogBuild:
         self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a frame for the life of this build (see ``release``)."""
         kept = _keep(df)
         self._kept.append(kept)
         return kept

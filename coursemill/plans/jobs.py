@@ -258,9 +258,18 @@ def refresh_catalog_terms(build: CatalogBuild, out_dir: str, term_ids: list[str]
     replace_term_partitions(spark, build.course_descriptions, path, active, gone)
     descriptions = _read_back(spark, path, build.course_descriptions, active)
     build.use(enrollment=enrollment, course_descriptions=descriptions)
-    for name, df in _table_frames(build).items():
-        replace_term_partitions(spark, df, _join(out_dir, "tables", name), active, gone)
-    build.release()
+    # The five tables below share the keyed rows, the sections and the day
+    # groups: keep them for the job so the enrollment is shuffled once, not
+    # once per table written.  They are recomputed from the written
+    # enrollment table if an executor holding them is lost.
+    build.use(keyed_enrollment=build._keep(build.keyed_enrollment))
+    build.use(sections_with_rows=build._keep(build.sections_with_rows))
+    build.use(day_groups=build._keep(build.day_groups))
+    try:
+        for name, df in _table_frames(build).items():
+            replace_term_partitions(spark, df, _join(out_dir, "tables", name), active, gone)
+    finally:
+        build.release()
     return _counts(spark, out_dir, TABLES, wanted)
 
 
