@@ -26,7 +26,6 @@ from coursemill.functions.text import (
     csv_fields,
     csv_fields_cover,
     csv_fields_lenient,
-    csv_is_well_quoted,
     csv_unquote,
     csv_values,
     is_integer_text,

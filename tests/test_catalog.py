@@ -6,7 +6,6 @@ import json
 
 from pyspark.sql import functions as F
 
-from coursemill.operators import nest, normalize, quality
 from coursemill.plans.build import CatalogBuild
 from tests import brute_force as bf
 
