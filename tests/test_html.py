@@ -154,3 +154,49 @@ def test_nested_listing_tables_visit_cells_twice(spark):
     kinds = [(r.pos, r.kind, r.text) for r in cells.orderBy("pos").collect()]
     assert [k[1] for k in kinds] == ["title", None, "body", "body"]
     assert kinds[2][2] == kinds[3][2] == "Inner"
+
+
+def _portal_with_subjects(spark, subject_options):
+    # Made-up portal: a term list, one landing page and one subject list.
+    term_list = ('<select id="term_input_id"><option value="None">None</option>'
+                 '<option value="202601">Spring 2026</option><option value="202509">Fall 2025</option></select>')
+    landing = ("<h2>Current Enrollment Counts Spring 2026</h2>"
+               '<a href="https://d/counts_202601.csv">Click here to view in comma-delimited format</a>')
+    subjects = f'<select id="subj_id">{subject_options}</select>'
+    return _fetches(spark, [
+        (1, LIST_URL.format(t="", s=""), _at(0), 200, term_list),
+        (2, "https://d.example.edu/spring.html", _at(1), 200, landing),
+        (3, LIST_URL.format(t="202601", s=""), _at(2), 200, subjects),
+        (4, LIST_URL.format(t="202509", s=""), _at(2), 200, '<select id="subj_id"><option value="ZZ">Z</option></select>'),
+    ])
+
+
+def test_requests_pages_and_missing_listings(spark):
+    from coursemill.plans.build import CatalogBuild
+    portal = _portal_with_subjects(spark, '<option value="CS">Computing</option><option value="CS">Again</option>'
+                                          '<option value="MX">Math</option><option value="ART">Art</option>')
+    split = LIST_URL.format(t="202601", s="CS").replace("sel_crse_strt=&sel_crse_end=",
+                                                         "sel_crse_strt=1000&sel_crse_end=1999")
+    course = _fetches(spark, [
+        (10, LIST_URL.format(t="202601", s="CS"), _at(3), 200, "<table></table>"),
+        (11, split, _at(3), 200, "<table></table>"),
+        (12, LIST_URL.format(t="202601", s="MX"), _at(3), 429, ""),
+        (12, LIST_URL.format(t="202601", s="MX"), _at(3), 429, ""),
+        (13, LIST_URL.format(t="202601", s="MX"), _at(4), 503, "err"),
+    ])
+    lines = spark.createDataFrame([], "url string, line_no bigint, line string")
+    b = CatalogBuild(portal, course, lines)
+    assert [(r.term_id, r.pos, r.id) for r in b.subjects.orderBy("pos").collect()] == [
+        ("202601", 1, "CS"), ("202601", 2, "CS"), ("202601", 3, "MX"), ("202601", 4, "ART")]
+    kinds = sorted((r.kind, r.subject_id) for r in b.page_requests.collect())
+    assert kinds == [("listing", "ART"), ("listing", "CS"), ("listing", "CS"), ("listing", "MX"),
+                     ("subject_list", None)]
+    served = sorted((r.subject_id, r.page_id) for r in b.requested_pages.collect())
+    assert served == [("CS", 10), ("CS", 10), ("CS", 11), ("CS", 11)]
+    missing = sorted((r.subject_id, r.failed_fetches) for r in b.missing_pages.collect())
+    assert missing == [("ART", 0), ("MX", 2)]
+    coverage = {(r.pos, r.subject_id): r.pages for r in b.subject_coverage.collect()}
+    assert coverage == {(1, "CS"): 2, (2, "CS"): 2, (3, "MX"): 0, (4, "ART"): 0}
+    assert [(r.label, r.reason) for r in b.unmatched_feeds.collect()] == []
+    terms_cov = {r.term_id: (r.active, r.subjects, r.missing_listings) for r in b.term_coverage.collect()}
+    assert terms_cov == {"202601": (True, 4, 2), "202509": (False, 0, 0)}
