@@ -1,8 +1,11 @@
 """Turn one HTML document into element rows.
 
-A compact tree builder on top of the standard library tokenizer
-(``html.parser``) that follows the parts of the WHATWG tree-construction
-rules crawled portal and listing pages depend on:
+A compact tree builder that follows the parts of the WHATWG
+tree-construction rules crawled portal and listing pages depend on.  Tokens
+come from one compiled regular expression over the document (``feed_document``);
+the standard library tokenizer (``html.parser``) drives the same handlers
+when ``fast=False`` and serves as the reference the fast path is tested
+against.  Tree rules:
 
 * ``html``, ``head`` and ``body`` are always created, implied when missing;
 * ``tbody`` is implied for rows placed directly in a table, ``tr`` for cells
@@ -24,6 +27,7 @@ in ``coursemill.sources.pages``.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -57,6 +61,22 @@ TABLE_SCOPE_LIMITS = frozenset("html table template".split())
 _ASCII_WS = re.compile(r"[\t\n\f\r ]+")
 _LEADING_WS = re.compile(r"\A[\t\n\f\r ]*")
 
+# One pass over the markup: comments, CDATA, declarations, processing
+# instructions, end tags and start tags (with their raw attribute text).
+# Anything else, including a "<" that starts none of these, is text.
+_TOKEN = re.compile(r"""
+    <!--(?P<comment>.*?)(?:-->|\Z)
+  | <!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|\Z)
+  | <!(?P<decl>[^>]*)>
+  | <\?(?P<pi>[^>]*)>
+  | </(?P<end>[a-zA-Z][^\t\n\f\r />]*)[^>]*>
+  | <(?P<start>[a-zA-Z][^\t\n\f\r />]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
+""", re.S | re.X)
+# Attribute syntax as the standard library tokenizer reads it.
+_ATTR = re.compile(
+    r"""((?<=['"\t\n\r\f /])[^\t\n\r\f />][^\t\n\r\f /=>]*)(\s*=+\s*(\'[^\']*\'|"[^"]*"|(?!['"])[^>\t\n\r\f ]*))?(?:[\t\n\r\f ]|/(?!>))*""")
+_RAW_END = {tag: re.compile(r"</%s(?=[\t\n\r\f />])" % tag, re.I) for tag in RAW_TEXT_TAGS}
+
 
 class Element:
     __slots__ = ("tag", "attrs", "children", "parent")
@@ -401,11 +421,78 @@ class _TreeBuilder(HTMLParser):
         self._ensure_body()
         return self.document
 
+    # ----- fast tokenizer ----------------------------------------------------
+    def _attributes(self, raw: str) -> list[tuple[str, str | None]]:
+        attrs = []
+        for m in _ATTR.finditer(" " + raw):
+            name, rest, value = m.group(1), m.group(2), m.group(3)
+            if not name:
+                continue
+            if not rest:
+                value = None
+            elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
+                value = value[1:-1]
+            if value:
+                value = unescape(value)
+            attrs.append((name.lower(), value))
+        return attrs
+
+    def feed_document(self, text: str) -> Element:
+        """Tokenize a whole document and build its tree."""
+        pos, n = 0, len(text)
+        while pos < n:
+            m = _TOKEN.search(text, pos)
+            if m is None:
+                self.handle_data(unescape(text[pos:]))
+                break
+            if m.start() > pos:
+                self.handle_data(unescape(text[pos:m.start()]))
+            kind = m.lastgroup
+            if kind == "comment":
+                self.handle_comment(m.group("comment"))
+            elif kind == "cdata":
+                self.unknown_decl("CDATA[" + m.group("cdata"))
+            elif kind == "decl":
+                decl = m.group("decl")
+                if decl[:7].lower() == "doctype":
+                    self.handle_decl(decl)
+                else:
+                    self.handle_comment(decl)
+            elif kind == "pi":
+                self.handle_pi(m.group("pi"))
+            elif kind == "end":
+                self.handle_endtag(m.group("end").lower())
+            else:
+                tag = m.group("start").lower()
+                raw = m.group("attrs")
+                attrs = self._attributes(raw)
+                if raw.endswith("/"):
+                    self.handle_startendtag(tag, attrs)
+                else:
+                    self.handle_starttag(tag, attrs)
+                    if tag in RAW_TEXT_TAGS:
+                        end = _RAW_END[tag].search(text, m.end())
+                        stop = end.start() if end else n
+                        if stop > m.end():
+                            self.handle_data(text[m.end():stop])
+                        if end is None:
+                            pos = n
+                            continue
+                        close = text.find(">", end.end())
+                        self.handle_endtag(tag)
+                        pos = n if close < 0 else close + 1
+                        continue
+            pos = m.end()
+        self._ensure_body()
+        return self.document
+
 
-def parse_document(html: str | None) -> Element:
+def parse_document(html: str | None, fast: bool = True) -> Element:
     """Build the element tree of one document."""
     text = (html or "").replace("\r\n", "\n").replace("\r", "\n")
     builder = _TreeBuilder()
+    if fast:
+        return builder.feed_document(text)
     builder.feed(text)
     return builder.finish()
 
@@ -438,7 +525,7 @@ def first_child_text(el: Element) -> str:
 
 
 def element_rows(html: str | None, tags: frozenset[str], ids: frozenset[str] = frozenset(),
-                 text_tags: frozenset[str] | None = None):
+                 text_tags: frozenset[str] | None = None, fast: bool = True):
     """Yield one tuple per element whose tag is in ``tags`` or whose id is in ``ids``.
 
     Tuple: (pos, tag, elem_id, classes, href, value, text, first_text, ancestors)
@@ -447,7 +534,7 @@ def element_rows(html: str | None, tags: frozenset[str], ids: frozenset[str] = f
     When ``text_tags`` is given, texts are only built for those tags and are
     '' for the others (a listing table's text is its whole page).
     """
-    root = parse_document(html)
+    root = parse_document(html, fast)
     pos = -1
     stack: list[tuple[Element, tuple[int, ...]]] = [(c, ()) for c in reversed(root.children)
                                                       if isinstance(c, Element)]

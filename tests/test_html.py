@@ -200,3 +200,21 @@ def test_requests_pages_and_missing_listings(spark):
     assert [(r.label, r.reason) for r in b.unmatched_feeds.collect()] == []
     terms_cov = {r.term_id: (r.active, r.subjects, r.missing_listings) for r in b.term_coverage.collect()}
     assert terms_cov == {"202601": (True, 4, 2), "202509": (False, 0, 0)}
+
+
+def test_fast_tokenizer_matches_standard_tokenizer(odd_dir, small_dir):
+    import duckdb
+    snippets = [
+        "<p>a < b &amp; c &copy d</p><br/><div/>text",
+        "<!DOCTYPE html><html><!-- c --><body><![CDATA[x]]><?pi?><!bogus>t</body></html>",
+        '<a href=x title="q\'uote" data-x=\'y\' disabled>L</a><A HREF="Y">U</A>',
+        "<script>if (a < b) { document.write('</td>'); }</script><style>p{}</style><td>x",
+        "<table><tr><td>1<td>2</tr></table></p></br><select><option>a<option>b</select>",
+        "<option value='1'>unterminated <b",
+    ]
+    con = duckdb.connect()
+    pages = [h for d in (odd_dir, small_dir) for t in ("portal_pages", "course_pages", "pages")
+             for (h,) in con.execute(f"select html from '{d}/{t}.parquet'").fetchall()]
+    ids = frozenset({"term_input_id", "subj_id"})
+    for html in snippets + pages:
+        assert list(element_rows(html, TAGS, ids, fast=True)) == list(element_rows(html, TAGS, ids, fast=False))
