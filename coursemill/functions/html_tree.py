@@ -78,15 +78,32 @@ _ATTR = re.compile(
 _RAW_END = {tag: re.compile(r"</%s(?=[\t\n\r\f />])" % tag, re.I) for tag in RAW_TEXT_TAGS}
 
 
+def _merge_attributes(pairs) -> dict[str, str]:
+    """Attribute dict from (name, value) pairs: the first of a repeated name wins."""
+    merged: dict[str, str] = {}
+    for name, value in pairs:
+        if name not in merged:
+            merged[name] = "" if value is None else value
+    return merged
+
+
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "_attrs", "children", "parent")
 
-    def __init__(self, tag: str, attrs: dict[str, str] | None = None):
+    def __init__(self, tag: str, attrs=None):
         self.tag = tag
-        self.attrs = attrs or {}
+        # A dict, or a zero-argument callable producing the (name, value)
+        # pairs: attributes are only parsed for elements that are read.
+        self._attrs = attrs if attrs is not None else {}
         self.children: list = []
         self.parent: Element | None = None
 
+    @property
+    def attrs(self) -> dict[str, str]:
+        if not isinstance(self._attrs, dict):
+            self._attrs = _merge_attributes(self._attrs())
+        return self._attrs
+
     def append(self, node) -> None:
         if isinstance(node, str):
             if self.children and isinstance(self.children[-1], str):
@@ -233,10 +250,7 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_starttag(self, tag, attrs) -> None:
-        merged: dict[str, str] = {}
-        for name, value in attrs:
-            if name not in merged:
-                merged[name] = "" if value is None else value
+        merged = attrs if callable(attrs) else _merge_attributes(attrs)
         self.skip_newline = False
         if tag == "html":
             if self.html is None:
@@ -465,7 +479,7 @@ class _TreeBuilder(HTMLParser):
             else:
                 tag = m.group("start").lower()
                 raw = m.group("attrs")
-                attrs = self._attributes(raw)
+                attrs = (lambda raw=raw: self._attributes(raw)) if raw else []
                 if raw.endswith("/"):
                     self.handle_startendtag(tag, attrs)
                 else:
