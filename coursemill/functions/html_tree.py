@@ -12,7 +12,8 @@ against.  Tree rules:
   placed directly in a table section;
 * a new ``td``/``th`` closes the open cell, a new ``tr`` the open row, a new
   ``option`` the open option, block elements close an open ``p``, ``li``
-  closes ``li``;
+  closes ``li``; inside a ``select`` only options, groups and scripts make
+  elements (other tags are dropped, their text kept);
 * void elements never take children; end tags with no open element are
   ignored, and an end tag never closes across a structural element;
 * script and style bodies are text, never elements;
@@ -282,9 +283,48 @@ class _TreeBuilder(HTMLParser):
             self._ensure_body()
         self._body_start(tag, merged)
 
+    def _in_select(self) -> bool:
+        for node in reversed(self.stack):
+            if node.tag == "select":
+                return True
+            if node.tag in ("td", "th", "table", "html", "template"):
+                return False
+        return False
+
+    def _select_start(self, tag: str, attrs) -> None:
+        """Start tags inside a select: only options, groups and scripts count."""
+        if tag in ("option", "optgroup", "hr"):
+            if self.current.tag == "option":
+                self.stack.pop()
+            if tag != "option" and self.current.tag == "optgroup":
+                self.stack.pop()
+            self._open(tag, attrs)
+        elif tag == "select":
+            self._pop_until({"select"})
+        elif tag in ("input", "keygen", "textarea"):
+            self._pop_until({"select"})
+            self._body_start(tag, attrs)
+        elif tag in ("script", "template", "style"):
+            self._open(tag, attrs)
+
+    def _select_end(self, tag: str) -> None:
+        if tag == "option" and self.current.tag == "option":
+            self.stack.pop()
+        elif tag == "optgroup":
+            if (self.current.tag == "option" and len(self.stack) > 1
+                    and self.stack[-2].tag == "optgroup"):
+                self.stack.pop()
+            if self.current.tag == "optgroup":
+                self.stack.pop()
+        elif tag == "select":
+            self._pop_until({"select"})
+
     def _body_start(self, tag: str, attrs: dict) -> None:
         if tag in ("body", "head", "html"):
             return
+        if self._in_select():
+            self._select_start(tag, attrs)
+            return
         if tag in CLOSES_P or (tag == "table" and not self.quirks):
             if self._in_scope("p", BUTTON_SCOPE_LIMITS):
                 self._pop_until({"p"})
@@ -364,6 +404,9 @@ class _TreeBuilder(HTMLParser):
             self._ensure_body()
         if tag in ("body", "html"):
             return
+        if self._in_select():
+            self._select_end(tag)
+            return
         if tag == "br":
             self._body_start("br", {})
             return

@@ -218,3 +218,10 @@ def test_fast_tokenizer_matches_standard_tokenizer(odd_dir, small_dir):
     ids = frozenset({"term_input_id", "subj_id"})
     for html in snippets + pages:
         assert list(element_rows(html, TAGS, ids, fast=True)) == list(element_rows(html, TAGS, ids, fast=False))
+
+
+def test_select_keeps_only_options():
+    rows = _rows('<select id="s"><b>x</b><option value="1">a<div>b</div></option>'
+                 '<optgroup><option value="2">c</optgroup><input></select>', frozenset({"s"}))
+    assert [(r[0], r[1], r[6]) for r in rows] == [
+        (3, "select", "xabc"), (4, "option", "ab"), (6, "option", "c")]
