@@ -156,11 +156,6 @@ def csv_unquote(field: Column) -> Column:
         F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')).otherwise(field)
 
 
-def csv_value(field: Column) -> Column:
-    """Field value: unquoted, with an empty field (quoted or not) as NULL."""
-    return F.nullif(csv_unquote(field), F.lit(""))
-
-
 def csv_values(fields: Column | str) -> Column:
     """Every field of a well-quoted record unquoted, empty fields as NULL.
 

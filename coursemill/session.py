@@ -45,19 +45,19 @@ def build_session(app_name: str = "coursemill", master: str | None = None,
     return builder.getOrCreate()
 
 
-def _strip_scheme_free(path: str) -> str:
+def _no_trailing_slash(path: str) -> str:
     return path.rstrip("/")
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    return _strip_scheme_free(spark.conf.get("spark.sql.warehouse.dir"))
+    return _no_trailing_slash(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs publish their files and tables."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
-        return _strip_scheme_free(configured)
+        return _no_trailing_slash(configured)
     return warehouse_dir(spark) + "/coursemill"
 
 
@@ -67,21 +67,10 @@ def work_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        return _strip_scheme_free(configured) + "/coursemill"
+        return _no_trailing_slash(configured) + "/coursemill"
     return warehouse_dir(spark) + "/_coursemill_work"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting one only when the session has none."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or (warehouse_dir(spark) + "/_coursemill_work/checkpoints")
-    spark.sparkContext.setCheckpointDir(target)
-    return spark.sparkContext.getCheckpointDir() or target
-
-
 def input_tag(*paths: str) -> str:
     """Short stable tag naming a set of inputs, used to namespace state folders."""
     digest = hashlib.sha1("\n".join(os.path.normpath(p) for p in paths).encode()).hexdigest()
