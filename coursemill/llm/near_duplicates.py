@@ -35,7 +35,7 @@ from coursemill.llm.words import shingle_sets, text_slices, words_of
 SIGNATURE = 16
 SHARED = 5  # of 16, and as large a part of shorter signatures
 CROWD = 1000
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 4_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -89,7 +89,7 @@ def _family_links(routes: DataFrame) -> DataFrame:
     parts = F.ceil(F.col("n") / CROWD).cast("int")
     part = F.when(F.col("doc_id") == F.col("first_id"), F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("doc_id", "entry"), parts).cast("int")))
-    dealt = (entries.join(common, "entry").select("doc_id", "signature", "entry", F.explode(part).alias("part"))
+    dealt = (entries.join(common.hint("merge"), "entry").select("doc_id", "signature", "entry", F.explode(part).alias("part"))
              .repartition("entry", "part").sortWithinPartitions("entry", "part", "doc_id"))
     return dealt.mapInArrow(_similar_signatures, "a long, b long").distinct()
 
@@ -144,7 +144,7 @@ def _chain(held: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
 
 def _exact_links(texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Links of the classes in each family whose whole sets reach the threshold."""
-    chosen = (texts.join(families, texts.doc_id == families.node)
+    chosen = (texts.join(families.hint("merge"), texts.doc_id == families.node)
               .select("doc_id", "text", F.col("component").alias("family"), F.length("text").alias("chars")))
     chosen = staged(chosen, "members")
     sizes = chosen.groupBy("family").agg(F.ceil(F.sum("chars") / BLOCK_CHARS).cast("int").alias("blocks"))
