@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.llm.fingerprints import edited_fingerprints
+from coursemill.llm.languages import fit_languages, with_languages
 from coursemill.llm.mixture import mixed_sources, sized_documents
 from coursemill.llm.near_duplicates import near_duplicate_groups
+from coursemill.llm.quality import fit_quality, with_quality
 from coursemill.llm.repeated_spans import without_repeated_passages
+from coursemill.llm.sampling import fold
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,3 +44,20 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     mix = mixed_sources(sized_documents(table(spark, base_dir, "documents")), cycled_weights, portion=1.5)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; fold 2 of 4 is held out from learning."""
+    docs = table(spark, base_dir, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
+    model = fit_languages(docs.filter("not held_out"))
+    return (with_languages(docs.select("doc_id", "held_out", "text"), model)
+            .select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.col("lang_spans").alias("spans")))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document; fold 0 of 5 is held out from learning."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
+    labels = table(spark, base_dir, "labels").select("doc_id", "quality")
+    model = fit_quality(docs.filter("not held_out").join(labels, "doc_id"), "quality")
+    return (with_quality(docs, model).select("doc_id", "held_out", F.col("quality_score").alias("score"),
+                                             (F.col("quality_score") >= 0.3).cast("int").alias("predicted")))
