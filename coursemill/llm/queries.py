@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from coursemill.llm.near_duplicates import near_duplicate_groups
 from coursemill.llm.quality import fit_quality, with_quality
 from coursemill.llm.repeated_spans import without_repeated_passages
 from coursemill.llm.sampling import fold
+from coursemill.llm.segmentation import with_tokens
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -61,3 +64,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_quality(docs.filter("not held_out").join(labels, "doc_id"), "quality")
     return (with_quality(docs, model).select("doc_id", "held_out", F.col("quality_score").alias("score"),
                                              (F.col("quality_score") >= 0.3).cast("int").alias("predicted")))
+
+
+def dropped_merge_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as tokens under merge-dropout, and whether they decode to its exact text."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return with_tokens(docs, tokenizer_model()).select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "lossless")
+
+
+def tokenizer_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """Content of a SentencePiece model file; ``folder`` defaults to the environment's TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
