@@ -11,6 +11,7 @@ from coursemill.llm.fingerprints import edited_fingerprints
 from coursemill.llm.languages import fit_languages, with_languages
 from coursemill.llm.mixture import mixed_sources, sized_documents
 from coursemill.llm.near_duplicates import near_duplicate_groups
+from coursemill.llm.neighbours import nearest_vectors
 from coursemill.llm.quality import fit_quality, with_quality
 from coursemill.llm.repeated_spans import without_repeated_passages
 from coursemill.llm.sampling import fold
@@ -76,3 +77,8 @@ def tokenizer_model(folder: str | None = None, name: str = "piece_bpe_32k.model"
     """Content of a SentencePiece model file; ``folder`` defaults to the environment's TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine for every fiftieth vec_id."""
+    return nearest_vectors(table(spark, base_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
