@@ -107,10 +107,10 @@ def edited_fingerprints(docs: DataFrame, parts: int, k: int = SKETCH_SIZE) -> Da
 
     The edit replaces the last half of the code points (rounded down) by as many from the start of the
     document with the next larger ``doc_id``, or by all of it if it is shorter; the first document
-    follows the last.  Null texts count as empty.  ``doc_id`` is an integer, never null and unique.
+    follows the last.  Null texts count as empty.  ``doc_id`` is a unique integer; rows without one are left out.
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     dealt, window = with_successors(texts, "doc_id", parts)
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.expr("substring(text, 1, n_chars - half)"), F.expr("substring(next_text, 1, half)"))

@@ -43,33 +43,44 @@ def source_targets(sizes: dict[str | None, int], weights: dict[str | None, float
     return {s: max(t, least * sizes[s]) for s, t in targets.items()}
 
 
-def mixed_sources(rows: DataFrame, weigh, portion: float, most: float = 2.0, least: float = 0.0,
-                  seed: int = 0) -> DataFrame:
-    """How often each row is taken so that every source comes near its target.
+def mixture_plan(rows: DataFrame, weigh, portion: float, most: float = 2.0, least: float = 0.0, seed: int = 0) -> DataFrame:
+    """One row per source that says which of its rows a mix takes, and how often.
 
     ``rows`` has ``doc_id``, ``source`` and ``size`` (words, not null).  ``weigh`` maps the list of
     sources, by code point with null last, to their weights; together they share ``portion`` times all
     words.  Only one row per source reaches the driver: sources are a list that people weigh.
-
-    Adds ``source_size``, ``target`` and ``repeats``.  A source misses its target by at most half of
-    one row's words.  Rows of equal ``doc_id`` are taken alike; rows of size 0 are taken if their place
-    is below the threshold and count nothing.  The same rows and seed give the same mix.
+    A source misses its target by at most half of the words of one row (or of rows of equal id).
     """
     spark = rows.sparkSession
     totals = {r.source: r.size for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     order = sorted(totals, key=lambda s: (s is None, s or ""))
     targets = source_targets(totals, dict(zip(order, weigh(order))), portion * sum(totals.values()), most, least)
-    placed = rows.withColumn("place", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - LEVELS * LEVEL_BITS))
+    placed = rows.withColumn("place", _place(seed))
     full = {s: int(targets[s] // totals[s]) if totals[s] else 1 for s in order}
     # source -> lowest place of the bucket where its budget runs out, and what is left of the budget there
     cut = {s: (0, targets[s] - full[s] * totals[s]) for s in order}
     for level in range(LEVELS - 1, -1, -1):
         cut |= _refined(placed, cut, level * LEVEL_BITS)
-    plan = spark.createDataFrame([(s, totals[s], float(targets[s]), full[s], cut[s][0]) for s in order],
-                                 "_source string, source_size long, target double, _full long, _cut long")
-    return (placed.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("repeats", F.col("_full") + (F.col("place") < F.col("_cut")).cast("long"))
-            .drop("place", "_source", "_full", "_cut"))
+    return spark.createDataFrame([(s, totals[s], float(targets[s]), full[s], cut[s][0], seed) for s in order],
+                                 "source string, source_size long, target double, full long, cut long, seed int")
+
+
+def with_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``repeats``, how often a mix takes the row, by ``mixture_plan``.
+
+    Rows are neither sorted nor shuffled.  The same ids, plan and seed always give the same mix.  Rows of
+    a source that the plan does not know get null.  Columns of these names must not be there before.
+    """
+    plan = plan.select([F.col(c).alias(f"_{c}") for c in plan.columns])
+    repeats = F.col("_full") + (_place(F.col("_seed")) < F.col("_cut")).cast("long")
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .select(*[F.col(f"`{c}`") for c in rows.columns], F.col("_source_size").alias("source_size"),
+                    F.col("_target").alias("target"), repeats.alias("repeats")))
+
+
+def _place(seed) -> Column:
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    return F.shiftrightunsigned(F.xxhash64(seed.cast("int"), "doc_id"), 64 - LEVELS * LEVEL_BITS)
 
 
 def _refined(placed: DataFrame, cut: dict, shift: int) -> dict:

@@ -44,8 +44,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     ``component_id`` is the smallest id reachable by links of at least ``percent`` per cent
     similarity.  Null and empty texts and texts without words have no shingles and stay alone; texts
-    of fewer than five words count as one shingle.  Ids are integers and not null; rows that repeat an
-    id are all kept and count as linked.  Other columns are ignored.
+    of fewer than five words count as one shingle.  Ids are integers; rows that repeat an id
+    are all kept and count as linked, and rows without one find no partner but exact copies.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = staged(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, key binary, signature binary"), "sets")

@@ -136,7 +136,7 @@ def nearest_vectors(rows: DataFrame, queries, k: int = 5, id_col: str = "vec_id"
         return (frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
-    def search(key, asked: pa.Table, held: pa.Table) -> pa.Table:
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if asked.num_rows and held.num_rows:
             index = CodeIndex(coder, *_arrays(held))

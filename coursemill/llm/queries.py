@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.fingerprints import edited_fingerprints
 from coursemill.llm.languages import fit_languages, with_languages
-from coursemill.llm.mixture import mixed_sources, sized_documents
+from coursemill.llm.maxent import scored_texts
+from coursemill.llm.mixture import mixture_plan, sized_documents, with_repeats
 from coursemill.llm.near_duplicates import near_duplicate_groups
 from coursemill.llm.neighbours import nearest_vectors
 from coursemill.llm.quality import fit_quality, with_quality
@@ -46,8 +47,8 @@ def cycled_weights(sources: list) -> list[float]:
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
-    mix = mixed_sources(sized_documents(table(spark, base_dir, "documents")), cycled_weights, portion=1.5)
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+    sizes = sized_documents(table(spark, base_dir, "documents"))
+    return with_repeats(sizes, mixture_plan(sizes, cycled_weights, portion=1.5)).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,3 +83,8 @@ def tokenizer_model(folder: str | None = None, name: str = "piece_bpe_32k.model"
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest embeddings by cosine for every fiftieth vec_id."""
     return nearest_vectors(table(spark, base_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document; fold 2 of 7 is held out from learning."""
+    return scored_texts(table(spark, base_dir, "documents"), fold("doc_id", 7) == 2)

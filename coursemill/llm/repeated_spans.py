@@ -78,10 +78,11 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Earlier means in a document with a smaller id, or further up in the same text.  All columns of
     ``docs`` are kept; the text column holds what is left, with its own white space, and
     ``removed_spans`` lists the removed parts of the old text as ``start`` and ``end`` in code points.
-    Texts without repeated runs come back unchanged, null stays null.  Ids are integers and not null;
-    rows that repeat an id count as one place, so neither loses its text to the other.
+    Texts without repeated runs come back unchanged, null stays null.  Ids are integers;
+    rows that repeat an id count as one place, so neither loses its text to the other, and rows without an
+    id only lose what repeats within them.
     """
-    keyed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    keyed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     runs = keyed.mapInArrow(_run_rows, "id long, run long")
     first = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
     repeated = (runs.join(first, "run").filter("id > first_id").groupBy(F.col("id").alias("_id"))
