@@ -12,8 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from coursemill.llm.arrow_columns import with_columns
 from coursemill.llm.sampling import bounded_sample
 from coursemill.llm.words import TextSlice, Words, text_slices, words_of
 
@@ -107,19 +107,14 @@ def with_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text"
     ``lang_spans`` lists stretches of one language as ``start``, ``end`` (code points) and ``lang``.
     Null texts and texts without a letter are ``und`` with score 0 and no spans.  Other columns stay.
     """
-    spans = "array<struct<start:long,end:long,lang:string>>"
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x for text in text_slices(batch.column("_text")) for x in _label(text, shared.value, penalty)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array([f[i] for f in found], kind) for i, kind in enumerate((
-                pa.string(), pa.float64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])))))],
-                [*batch.schema.names[:-1], "lang_pred", "lang_score", "lang_spans"])
+    def label(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = [x for text in text_slices(batch.column(text_col)) for x in _label(text, shared.value, penalty)]
+        return [pa.array(values, kind) for values, kind in zip(zip(*found), (pa.string(), pa.float64(), spans))]
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields),
-                        "lang_pred string, lang_score double", f"lang_spans {spans}"])
-    return docs.select("*", F.col(text_col).alias("_text")).mapInArrow(label, schema)
+    return with_columns(docs, "lang_pred string, lang_score double, lang_spans array<struct<start:long,end:long,lang:string>>", label)
 
 
 def _label(text: TextSlice, model: LanguageModel, penalty: float) -> list[tuple]:

@@ -7,13 +7,12 @@ stochastic gradient descent in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.llm.arrow_columns import with_columns
 from coursemill.llm.sampling import bounded_sample
 from coursemill.llm.words import TextSlice, text_slices, words_of
 
@@ -92,16 +91,13 @@ def with_quality(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str
     """Add ``quality_score``, the chance of label 1, to every row; null and empty texts get the chance without evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batch: pa.RecordBatch) -> list[pa.Array]:
         weights, offset = shared.value
-        for batch in batches:
-            odds = []
-            for text in text_slices(batch.column("_text")):
-                features, borders = subwords(text)
-                sums = np.concatenate([[0], np.cumsum(weights[features], dtype=np.float64)])[borders]
-                odds.append(np.diff(sums) / np.maximum(1, np.diff(borders)) + offset)
-            chance = 1 / (1 + np.exp(-np.concatenate(odds))) if odds else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(chance)], [*batch.schema.names[:-1], "quality_score"])
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "quality_score double"])
-    return docs.select("*", F.col(text_col).alias("_text")).mapInArrow(score, schema)
+        odds = []
+        for text in text_slices(batch.column(text_col)):
+            features, borders = subwords(text)
+            sums = np.concatenate([[0], np.cumsum(weights[features], dtype=np.float64)])[borders]
+            odds.append(np.diff(sums) / np.maximum(1, np.diff(borders)) + offset)
+        return [pa.array(1 / (1 + np.exp(-np.concatenate(odds))))]
+
+    return with_columns(docs, "quality_score double", score)

@@ -89,6 +89,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 .agg(F.collect_set("run").alias("_runs")))
     joined = docs.join(repeated, F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
     spans_type = T.DataType.fromDDL("array<struct<start:long,end:long>>")
+    docs = docs.drop("removed_spans")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed_spans", spans_type)])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,18 +8,18 @@ the same ones whenever the job is run again.  All distinct words of a slice are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from coursemill.llm.arrow_columns import with_columns
 from coursemill.llm.words import TextSlice, mixed, running_hashes, text_slices
 
 SPACE = 0x2581  # stands for a blank in pieces
 VARIANTS = 8
+SLICE_BYTES = 1 << 18
 _NEVER = np.int64(1) << 62
 _RAW = 1 << 30  # symbols from here on are characters without a piece, spelled as bytes
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -197,20 +197,20 @@ def with_tokens(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batch: pa.RecordBatch) -> list[pa.Array]:
         tables = _tables(shared.value)
-        for batch in batches:
-            ids = batch.column("_id").fill_null(0).to_numpy()
-            for text in text_slices(batch.column("_text")):
-                tokens, per_row = encode_slice(tables, text, ids[text.first:text.last], dropout, seed)
-                back = decode_tokens(tables, tokens, per_row)
-                own = batch.slice(text.first, text.last - text.first)
-                same = [a == (b or "") for a, b in zip(back.to_pylist(), own.column("_text").to_pylist())]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_row)]), pa.int32()), pa.array(tokens))
-                yield pa.RecordBatch.from_arrays([*own.columns[:-2], lists, pa.array(same)], [*own.schema.names[:-2], "tokens", "lossless"])
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "tokens array<int>, lossless boolean"])
-    return docs.select("*", F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).mapInArrow(encode, schema)
+        ids = batch.column(id_col).cast(pa.int64()).fill_null(0).to_numpy()
+        texts = batch.column(text_col).fill_null("").cast(pa.large_string())
+        found, sizes, same = [], [], []
+        for text in text_slices(texts, SLICE_BYTES):
+            tokens, per_row = encode_slice(tables, text, ids[text.first:text.last], dropout, seed)
+            same.append(pc.equal(decode_tokens(tables, tokens, per_row), texts[text.first:text.last]))
+            found.append(tokens)
+            sizes.append(per_row)
+        borders = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        return [pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(np.concatenate(found))), pa.concat_arrays(same)]
+
+    return with_columns(docs, "tokens array<int>, lossless boolean", encode)
 
 
 _loaded: dict[int, PieceTables] = {}
