@@ -4,9 +4,10 @@
     python -m coursemill tables   --input TABLES --output OUT
     python -m coursemill refresh  --input TABLES --output OUT --terms 202609,202701
     python -m coursemill jsonl    --input TABLES --output OUT
-    python -m coursemill query NAME --input TABLES [--output FILE.parquet]
+    python -m coursemill query NAME --input TABLES --output FOLDER
 
-The job prints the rows it returns (what it wrote).  Spark settings come
+Publish, tables and refresh print what they wrote, one row per file or table and
+term; jsonl and query only write.  Spark settings come
 from the usual ``spark-submit`` options or ``--conf key=value``.
 """
 
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(app_name=f"coursemill-{args.command}", conf=conf)
     build = CatalogBuild.from_tables(spark, args.input)
-    if args.command != "query" and not args.output:
+    if not args.output:
         parser.error("--output is required")
     if args.command == "publish":
         result = jobs.publish_catalog(build, args.output)
@@ -46,15 +47,14 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--terms is required for refresh")
         result = jobs.refresh_catalog_terms(build, args.output, terms)
     elif args.command == "jsonl":
-        result = jobs.export_catalog_partitioned(build, args.output)
+        jobs.export_catalog_partitioned(build, args.output)
+        return 0
     else:
         if not args.name or not hasattr(queries, args.name):
             parser.error("query needs the name of a function in coursemill.plans.queries")
-        result = getattr(queries, args.name)(spark, args.input)
-        if args.output:
-            result.write.mode("overwrite").parquet(args.output)
-            return 0
-    result.show(truncate=False, n=1000)
+        getattr(queries, args.name)(spark, args.input).write.mode("overwrite").parquet(args.output)
+        return 0
+    result.show(truncate=False, n=max(1, result.count()))
     return 0
 
 

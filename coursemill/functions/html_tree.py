@@ -2,10 +2,7 @@
 
 A compact tree builder that follows the parts of the WHATWG
 tree-construction rules crawled portal and listing pages depend on.  Tokens
-come from one compiled regular expression over the document (``feed_document``);
-the standard library tokenizer (``html.parser``) drives the same handlers
-when ``fast=False`` and serves as the reference the fast path is tested
-against.  Tree rules:
+come from one compiled regular expression over the document.  Tree rules:
 
 * ``html``, ``head`` and ``body`` are always created, implied when missing;
 * ``tbody`` is implied for rows placed directly in a table, ``tr`` for cells
@@ -28,8 +25,9 @@ in ``coursemill.sources.pages``.
 from __future__ import annotations
 
 import re
+from functools import partial
 from html import unescape
-from html.parser import HTMLParser
+from html.entities import html5
 
 VOID_TAGS = frozenset(
     "area base basefont bgsound br col embed frame hr img input keygen link meta param "
@@ -58,6 +56,7 @@ SCOPE_LIMITS = frozenset("applet caption html table td th marquee object templat
 BUTTON_SCOPE_LIMITS = SCOPE_LIMITS | {"button"}
 LIST_SCOPE_LIMITS = SCOPE_LIMITS | {"ol", "ul"}
 TABLE_SCOPE_LIMITS = frozenset("html table template".split())
+CELLS = frozenset("td th caption".split())
 
 _ASCII_WS = re.compile(r"[\t\n\f\r ]+")
 _LEADING_WS = re.compile(r"\A[\t\n\f\r ]*")
@@ -73,12 +72,26 @@ _TOKEN = re.compile(r"""
   | </(?P<end>[a-zA-Z][^\t\n\f\r />]*)[^>]*>
   | <(?P<start>[a-zA-Z][^\t\n\f\r />]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
 """, re.S | re.X)
-# Attribute syntax as the standard library tokenizer reads it.
-_ATTR = re.compile(
-    r"""((?<=['"\t\n\r\f /])[^\t\n\r\f />][^\t\n\r\f /=>]*)(\s*=+\s*(\'[^\']*\'|"[^"]*"|(?!['"])[^>\t\n\r\f ]*))?(?:[\t\n\r\f ]|/(?!>))*""")
+# An attribute by the HTML standard: a name, and after "=" a quoted or bare value.
+_ATTRIBUTE = re.compile(r"""(?P<name>[^\s/>][^\s/>=]*)(?:\s*=\s*(?:"(?P<double>[^"]*)"|'(?P<single>[^']*)'|(?P<bare>[^\s>]+)))?""", re.A)
+# In attributes a named character without ";" stays text if "=", a letter or a digit follows.
+_REFERENCE = re.compile(r"&(?:#\w+;?|(?P<name>[a-zA-Z][a-zA-Z0-9]*+;?)(?P<equals>=?))")
 _RAW_END = {tag: re.compile(r"</%s(?=[\t\n\r\f />])" % tag, re.I) for tag in RAW_TEXT_TAGS}
 
 
+def _decoded(match: re.Match) -> str:
+    name = match["name"]
+    if name is None:
+        return unescape(match[0])
+    return html5[name] + match["equals"] if name in html5 and (name[-1] == ";" or not match["equals"]) else match[0]
+
+
+def read_attributes(raw: str) -> list[tuple[str, str]]:
+    """Names (lower case) and decoded values of a start tag's attribute text."""
+    return [(m["name"].lower(), _REFERENCE.sub(_decoded, m["double"] or m["single"] or m["bare"] or ""))
+            for m in _ATTRIBUTE.finditer(raw)]
+
+
 def _merge_attributes(pairs) -> dict[str, str]:
     """Attribute dict from (name, value) pairs: the first of a repeated name wins."""
     merged: dict[str, str] = {}
@@ -134,9 +147,8 @@ class Comment:
         self.data = data
 
 
-class _TreeBuilder(HTMLParser):
+class TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.document = Element("#document")
         self.html: Element | None = None
         self.head: Element | None = None
@@ -343,7 +355,7 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
         if tag == "optgroup" and self.current.tag == "optgroup":
             self.stack.pop()
-        if tag == "a" and any(n.tag == "a" for n in self.stack):
+        if tag == "a" and self._in_scope("a", CELLS):  # a link left open outside a cell does not end the cell
             self._pop_until({"a"})
         if tag in TABLE_PARTS:
             context = self._table_context()
@@ -473,27 +485,7 @@ class _TreeBuilder(HTMLParser):
     def unknown_decl(self, data: str) -> None:
         self.handle_comment(data)
 
-    def finish(self) -> Element:
-        self.close()
-        self._ensure_body()
-        return self.document
-
-    # ----- fast tokenizer ----------------------------------------------------
-    def _attributes(self, raw: str) -> list[tuple[str, str | None]]:
-        attrs = []
-        for m in _ATTR.finditer(" " + raw):
-            name, rest, value = m.group(1), m.group(2), m.group(3)
-            if not name:
-                continue
-            if not rest:
-                value = None
-            elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
-                value = value[1:-1]
-            if value:
-                value = unescape(value)
-            attrs.append((name.lower(), value))
-        return attrs
-
+    # ----- tokenizer ---------------------------------------------------------
     def feed_document(self, text: str) -> Element:
         """Tokenize a whole document and build its tree."""
         pos, n = 0, len(text)
@@ -522,7 +514,7 @@ class _TreeBuilder(HTMLParser):
             else:
                 tag = m.group("start").lower()
                 raw = m.group("attrs")
-                attrs = (lambda raw=raw: self._attributes(raw)) if raw else []
+                attrs = partial(read_attributes, raw) if raw else []
                 if raw.endswith("/"):
                     self.handle_startendtag(tag, attrs)
                 else:
@@ -544,14 +536,9 @@ class _TreeBuilder(HTMLParser):
         return self.document
 
 
-def parse_document(html: str | None, fast: bool = True) -> Element:
+def parse_document(html: str | None) -> Element:
     """Build the element tree of one document."""
-    text = (html or "").replace("\r\n", "\n").replace("\r", "\n")
-    builder = _TreeBuilder()
-    if fast:
-        return builder.feed_document(text)
-    builder.feed(text)
-    return builder.finish()
+    return TreeBuilder().feed_document((html or "").replace("\r\n", "\n").replace("\r", "\n"))
 
 
 def text_content(node) -> str:
@@ -582,7 +569,7 @@ def first_child_text(el: Element) -> str:
 
 
 def element_rows(html: str | None, tags: frozenset[str], ids: frozenset[str] = frozenset(),
-                 text_tags: frozenset[str] | None = None, fast: bool = True):
+                 text_tags: frozenset[str] | None = None):
     """Yield one tuple per element whose tag is in ``tags`` or whose id is in ``ids``.
 
     Tuple: (pos, tag, elem_id, classes, href, value, text, first_text, ancestors)
@@ -591,7 +578,7 @@ def element_rows(html: str | None, tags: frozenset[str], ids: frozenset[str] = f
     When ``text_tags`` is given, texts are only built for those tags and are
     '' for the others (a listing table's text is its whole page).
     """
-    root = parse_document(html, fast)
+    root = parse_document(html)
     pos = -1
     stack: list[tuple[Element, tuple[int, ...]]] = [(c, ()) for c in reversed(root.children)
                                                       if isinstance(c, Element)]

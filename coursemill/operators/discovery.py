@@ -108,9 +108,9 @@ def terms(portal_els: DataFrame) -> DataFrame:
     label.
     """
     options = _options_in_container(portal_els, TERM_SELECT_ID, ["page_id", "fetched_at"])
-    # The term page is the latest good page holding a term list: one global
-    # pick over a handful of portal pages.
-    latest = options.agg(F.max(F.struct("fetched_at", "page_id")).alias("k")) \
+    # The term page is the latest good page with the term selector, also if the
+    # selector is empty: one global pick over a handful of portal pages.
+    latest = portal_els.filter(F.col("elem_id") == TERM_SELECT_ID).agg(F.max(F.struct("fetched_at", "page_id")).alias("k")) \
         .select(F.col("k.page_id").alias("page_id"))
     kept = (options.join(F.broadcast(latest), "page_id")
             .filter(~F.col("id").eqNullSafe("None")))

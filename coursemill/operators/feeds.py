@@ -209,7 +209,8 @@ def duplicate_feed_lines(lines: DataFrame) -> DataFrame:
     uniq = distinct_lines(lines).select("url", "line_no", strip_trailing_cr("line").alias("text"))
     headers = (uniq.groupBy("url").agg(F.min_by(F.struct("line_no", "text"), "line_no").alias("h"))
                .select("url", F.col("h.line_no").alias("header_no"), F.col("h.text").alias("header")))
-    tagged = uniq.join(headers, "url").filter(F.col("line_no") != F.col("header_no"))
+    # One small row per feed file, a dozen however many lines they hold.
+    tagged = uniq.join(F.broadcast(headers), "url").filter(F.col("line_no") != F.col("header_no"))
     is_header = F.col("text") == F.col("header")
     header_copies = tagged.groupBy("url").agg(F.sum(F.when(is_header, 1).otherwise(0)).alias("repeated_headers"))
     repeats = (tagged.filter(~is_header & (F.col("text") != ""))

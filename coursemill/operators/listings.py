@@ -123,13 +123,13 @@ def requested_listing_pages_html(course_fetches: DataFrame, requests: DataFrame)
     """Good listing pages (with HTML) that serve a request, chosen before parsing.
 
     Fetches are matched to the listing requests on their url's term and
-    subject first (requests come from the portal and are broadcast), then
+    subject first, then
     the usable fetch per url is picked and spread for the parse, so pages no
     request needs are never shuffled or parsed.
     """
     keys = (requests.filter(F.col("kind") == "listing")
             .select(F.col("term_id").alias("term_in"), F.col("subject_id").alias("one_subj")).distinct())
-    wanted = with_query_params(course_fetches).join(F.broadcast(keys), ["term_in", "one_subj"], "left_semi")
+    wanted = with_query_params(course_fetches).join(keys, ["term_in", "one_subj"], "left_semi")
     return with_query_params(good_pages(wanted, ("page_id", "fetched_at", "html"), spread=True))
 
 

@@ -3,7 +3,8 @@
 ``CatalogBuild`` wires the operators together for one set of inputs.  Each
 attribute is built on first use and then reused, so a query (or a job
 writing several outputs) pulls exactly the part of the graph it needs and
-shares sub-plans within one plan.  Nothing here runs until an action.
+shares sub-plans within one plan.  Steps that many others read are written to
+a staging folder of the build when they are first asked for; the rest is lazy.
 
 Inputs can come from a base folder of Parquet tables (``from_tables``) or
 from DataFrames (streaming batches, tests).
@@ -11,43 +12,40 @@ from DataFrames (streaming batches, tests).
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.operators import discovery, feeds, listings, nest, normalize, quality
+from coursemill.session import work_root
+from coursemill.sinks.files import remove_own_folder
 from coursemill.sources import tables
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Persist a frame that several steps of one build read.
-
-    Used for the portal-derived frames (small: the portal does not grow with
-    the data) and for the parsed feed lines, which every normalization
-    branch reads.  Spilled to disk when memory is short and recomputed from
-    lineage if an executor holding them is lost.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class CatalogBuild:
     def __init__(self, portal_fetches: DataFrame, course_fetches: DataFrame, lines: DataFrame):
         self.portal_fetches = portal_fetches
         self.course_fetches = course_fetches
         self.lines = lines
-        self._kept: list[DataFrame] = []
+        self._kept: list[str] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a frame for the life of this build (see ``release``)."""
-        kept = _keep(df)
-        self._kept.append(kept)
-        return kept
+        """Write a frame that several steps read into a folder of this build alone, and read it back.
+
+        Nothing stays in Spark's cache, so a later build always sees the inputs as they are then, and a
+        result that was returned earlier keeps the rows it was built from.
+        """
+        spark = df.sparkSession
+        path = f"{work_root(spark)}/builds/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._kept.append(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     def release(self) -> None:
-        """Drop every frame this build kept (call when a job is done with it)."""
-        for df in self._kept:
-            df.unpersist()
+        """Delete what this build staged; only for jobs that have written all they return."""
+        for path in self._kept:
+            remove_own_folder(self.lines.sparkSession, path)
         self._kept.clear()
 
     @classmethod

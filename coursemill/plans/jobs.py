@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.operators import feeds
 from coursemill.plans.build import CatalogBuild
 from coursemill.sinks.files import publish_json_arrays, publish_text_files
 from coursemill.sinks.tables import (
@@ -67,7 +68,7 @@ def ingest_enrollment(build: CatalogBuild, out_dir: str) -> DataFrame:
 
     Writes ``csv/<term>.csv`` (repaired feed files), the quarantined lines
     and the enrollment table (both partitioned by term), and returns the
-    enrollment table as written.
+    rows loaded, which stay readable when a later run replaces the table.
     """
     spark = build.lines.sparkSession
     terms = _active_ids(build)
@@ -75,21 +76,21 @@ def ingest_enrollment(build: CatalogBuild, out_dir: str) -> DataFrame:
     replace_term_partitions(spark, build.malformed_lines, _join(out_dir, "quarantine", "malformed_lines"), terms, [])
     path = _join(out_dir, "tables", "enrollment")
     replace_term_partitions(spark, build.enrollment, path, terms, [])
-    return _read_back(spark, path, build.enrollment, terms)
+    return build.enrollment
 
 
 def ingest_course_descriptions(build: CatalogBuild, out_dir: str) -> DataFrame:
     """Load descriptions of every active term; report missing listings.
 
     Writes ``reports/missing_pages`` and the course description table
-    (partitioned by term) and returns the table as written.
+    (partitioned by term) and returns its rows, staged apart from the table.
     """
     spark = build.lines.sparkSession
     terms = _active_ids(build)
     build.missing_pages.write.mode("overwrite").parquet(_join(out_dir, "reports", "missing_pages"))
-    path = _join(out_dir, "tables", "course_desc")
-    replace_term_partitions(spark, build.course_descriptions, path, terms, [])
-    return _read_back(spark, path, build.course_descriptions, terms)
+    build.use(course_descriptions=build._keep(build.course_descriptions))
+    replace_term_partitions(spark, build.course_descriptions, _join(out_dir, "tables", "course_desc"), terms, [])
+    return build.course_descriptions
 
 
 # ----------------------------------------------------------------- files ----
@@ -110,7 +111,7 @@ def _terms_arrays(build: CatalogBuild):
     """terms.json: every listed term as {id, label}, in page order."""
     spark = build.lines.sparkSession
     elements = build.terms.select(F.lit("terms.json").alias("file_name"), "pos",
-                                  F.to_json(F.struct("id", "label")).alias("element"))
+                                  F.to_json(F.struct("id", "label"), {"ignoreNullFields": "false"}).alias("element"))
     files = spark.createDataFrame([("terms.json", None)], "file_name string, term_id string")
     return elements, files, ["pos"]
 
@@ -119,7 +120,7 @@ def _subjects_arrays(build: CatalogBuild):
     """subjects_<term>.json per active term: {id, label} in page order."""
     files = build.active_terms.select(_term_file("subjects_").alias("file_name"), "term_id").distinct()
     elements = build.subjects.select(_term_file("subjects_").alias("file_name"), "pos",
-                                     F.to_json(F.struct("id", "label")).alias("element"))
+                                     F.to_json(F.struct("id", "label"), {"ignoreNullFields": "false"}).alias("element"))
     return elements, files, ["pos"]
 
 
@@ -182,7 +183,10 @@ def export_catalog_json(build: CatalogBuild, out_dir: str) -> DataFrame:
 def export_repaired_csv(build: CatalogBuild, out_dir: str) -> DataFrame:
     """Write csv/<term>.csv per current feed: repaired lines, header first, LF ends."""
     files = build.active_terms.select("term_id", F.col("feed_url").alias("url")).distinct()
-    lines = build.repaired_lines.join(files, "url").select(
+    # One row per active feed, from the portal's few pages: broadcast, so no file's lines meet in one task,
+    # and other feeds are left out before repeated rows are removed.
+    current = feeds.repaired_lines(build.lines.join(F.broadcast(files.select("url")), "url", "left_semi"))
+    lines = current.join(F.broadcast(files), "url").select(
         "term_id", "url", _term_file("", ".csv").alias("file_name"), "line_no", "line")
     publish_text_files(lines, _join(out_dir, "csv"), "file_name", ["line_no"], "line")
     stats = lines.groupBy("term_id", "url", "file_name").agg(
@@ -262,15 +266,19 @@ def refresh_catalog_terms(build: CatalogBuild, out_dir: str, term_ids: list[str]
     # groups: keep them for the job so the enrollment is shuffled once, not
     # once per table written.  They are recomputed from the written
     # enrollment table if an executor holding them is lost.
-    build.use(keyed_enrollment=build._keep(build.keyed_enrollment))
-    build.use(sections_with_rows=build._keep(build.sections_with_rows))
-    build.use(day_groups=build._keep(build.day_groups))
+    held = []
+    for step in ("keyed_enrollment", "sections_with_rows", "day_groups"):
+        held.append(getattr(build, step).persist(StorageLevel.MEMORY_AND_DISK))
+        build.use(**{step: held[-1]})
     try:
         for name, df in _table_frames(build).items():
             replace_term_partitions(spark, df, _join(out_dir, "tables", name), active, gone)
     finally:
+        for frame in held:
+            frame.unpersist()
         build.release()
-    return _counts(spark, out_dir, TABLES, wanted)
+    counts = _counts(spark, out_dir, TABLES, wanted)
+    return spark.createDataFrame(counts.collect(), counts.schema)  # one row per table and term
 
 
 def build_catalog_tables(build: CatalogBuild, out_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 ``base_dir`` is the folder holding the crawled tables (``portal_pages``,
 ``course_pages``, ``enrollment_lines`` as Parquet).  Queries that write
-files or tables put them under ``output_dir(spark, base_dir)``, a folder per
-input set inside the session's output root (see ``coursemill.session``), and
-return what they wrote.
+files or tables put them under ``output_dir(spark, base_dir)`` and return what
+they wrote.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.plans import jobs
@@ -17,7 +18,8 @@ from coursemill.session import input_tag, output_root
 
 
 def output_dir(spark: SparkSession, base_dir: str) -> str:
-    return f"{output_root(spark)}/{input_tag(base_dir)}"
+    """A new folder for each call, so that a result stays readable whatever runs later."""
+    return f"{output_root(spark)}/{input_tag(base_dir)}/{uuid.uuid4().hex}"
 
 
 def _b(spark: SparkSession, base_dir: str) -> CatalogBuild:

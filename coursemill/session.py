@@ -50,7 +50,11 @@ def _no_trailing_slash(path: str) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    return _no_trailing_slash(spark.conf.get("spark.sql.warehouse.dir"))
+    """The warehouse folder; on a cluster it must have been set, as the default is on the driver's machine."""
+    path = _no_trailing_slash(spark.conf.get("spark.sql.warehouse.dir"))
+    if not spark.sparkContext.master.startswith("local") and path == f"file:{os.getcwd()}/spark-warehouse":
+        raise ValueError("set spark.checkpoint.dir and spark.sql.warehouse.dir to folders that all machines share")
+    return path
 
 
 def output_root(spark: SparkSession) -> str:

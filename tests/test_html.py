@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from coursemill.functions.html_tree import element_rows
+from coursemill.functions.html_tree import Element, TreeBuilder, element_rows, parse_document, read_attributes
 from coursemill.operators import discovery, listings
 
 TAGS = frozenset("select option h2 a table td".split())
@@ -202,7 +204,36 @@ def test_requests_pages_and_missing_listings(spark):
     assert terms_cov == {"202601": (True, 4, 2), "202509": (False, 0, 0)}
 
 
-def test_fast_tokenizer_matches_standard_tokenizer(odd_dir, small_dir):
+class StandardTokens(HTMLParser):
+    """Drives the tree builder with the tokens of Python's own HTML tokenizer."""
+
+    def __init__(self, text):
+        super().__init__(convert_charrefs=True)
+        self.builder = TreeBuilder()
+        for name in ("decl", "startendtag", "starttag", "endtag", "data", "comment", "pi"):
+            setattr(self, f"handle_{name}", getattr(self.builder, f"handle_{name}"))
+        self.unknown_decl = self.builder.unknown_decl
+        self.feed(text)
+
+    def tree(self):
+        self.close()
+        self.builder._ensure_body()
+        return self.builder.document
+
+
+def _outline(node):
+    found, stack = [], [node]
+    while stack:
+        at = stack.pop()
+        if isinstance(at, str):
+            found.append(at)
+        elif isinstance(at, Element):
+            found.append((at.tag, at.attrs, len(at.children)))
+            stack += reversed(at.children)
+    return found
+
+
+def test_elements_match_the_standard_tokenizer(odd_dir, small_dir):
     import duckdb
     snippets = [
         "<p>a < b &amp; c &copy d</p><br/><div/>text",
@@ -215,9 +246,21 @@ def test_fast_tokenizer_matches_standard_tokenizer(odd_dir, small_dir):
     con = duckdb.connect()
     pages = [h for d in (odd_dir, small_dir) for t in ("portal_pages", "course_pages", "pages")
              for (h,) in con.execute(f"select html from '{d}/{t}.parquet'").fetchall()]
-    ids = frozenset({"term_input_id", "subj_id"})
     for html in snippets + pages:
-        assert list(element_rows(html, TAGS, ids, fast=True)) == list(element_rows(html, TAGS, ids, fast=False))
+        own = parse_document(html)
+        text = html.replace("\r\n", "\n").replace("\r", "\n") if html else ""
+        assert _outline(own) == _outline(StandardTokens(text).tree())
+
+
+def test_open_link_before_a_table_keeps_the_table():
+    html = '<a name="top"><table><tr><td class="t"><a href="x">CS 1000 - A</a><td class="d">text</table>'
+    cells = [r for r in element_rows(html, frozenset({"td"}))]
+    assert [(r[3], r[6]) for r in cells] == [(["t"], "CS 1000 - A"), (["d"], "text")]
+
+
+def test_attribute_references_follow_the_standard():
+    raw = """href="?a=1&copy=2&section=3&amp;b=&lt;" title='&copy; &copy' x=&#65; y"""
+    assert read_attributes(raw) == [("href", "?a=1&copy=2&section=3&b=<"), ("title", "\u00a9 \u00a9"), ("x", "A"), ("y", "")]
 
 
 def test_select_keeps_only_options():
