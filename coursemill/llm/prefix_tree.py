@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 
+WIDE = 8  # nodes with more children than this test them all at once
+
 
 class _Node:
     """A run of set entries that all sets below it share, after the same beginning."""
 
-    __slots__ = ("entries", "depth", "children", "members", "smallest", "largest", "left", "parent")
+    __slots__ = ("entries", "depth", "children", "members", "smallest", "largest", "left", "parent", "fan")
 
     def __init__(self, entries: np.ndarray, depth: int, parent: _Node | None) -> None:
         self.entries, self.depth, self.parent = entries, depth, parent  # depth: entries up to its end
         self.children: list[_Node] = []
+        self.fan: _Fan | None = None
         self.members: list[int] = []
         self.smallest, self.largest, self.left = 1 << 62, 0, 0
 
@@ -24,6 +27,32 @@ class _Node:
             node = node.parent
 
 
+class _Fan:
+    """The many children of a node, of which one vector operation leaves out most by their first entries.
+
+    The bound is the one of ``_search``, taken after a quarter of each child's run: sets with little in
+    common fail it there already, so a family of many loosely related sets stays cheap.
+    """
+
+    def __init__(self, node: _Node) -> None:
+        self.nodes = node.children
+        sizes = np.array([-(-len(n.entries) // 4) for n in self.nodes])
+        self.heads = np.concatenate([n.entries[:size] for n, size in zip(self.nodes, sizes)])
+        self.begin = np.cumsum(sizes) - sizes
+        self.last = self.heads[self.begin + sizes - 1]
+        self.depth = node.depth + sizes
+        self.smallest = np.array([n.smallest for n in self.nodes])
+        self.largest = np.array([n.largest for n in self.nodes])
+
+    def hopeful(self, own: np.ndarray, present: np.ndarray, percent: int, overlap: int) -> list[_Node]:
+        """The children that may still lead to a set similar enough to ``own``."""
+        shared = overlap + np.add.reduceat(present[self.heads], self.begin, dtype=np.int64)
+        rest = len(own) - np.searchsorted(own, self.last, side="right")
+        best = np.minimum(np.maximum(self.depth + rest, self.smallest), self.largest)
+        reachable = (100 + percent) * (shared + np.minimum(rest, best - self.depth)) >= percent * (len(own) + best)
+        return [self.nodes[i] for i in np.flatnonzero(reachable)]
+
+
 def _build(sets: list[np.ndarray]) -> tuple[_Node, list[_Node]]:
     """The tree of all sets, and the node at which each set ends."""
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
@@ -50,6 +79,11 @@ def _build(sets: list[np.ndarray]) -> tuple[_Node, list[_Node]]:
             node = child
         node.add(i, len(own))
         ends[i], last = node, own
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        node.fan = _Fan(node) if len(node.children) > WIDE else None
+        stack += node.children
     return root, ends
 
 
@@ -109,5 +143,6 @@ def _search(root: _Node, own: np.ndarray, present: np.ndarray, percent: int) ->
         # the set size below this node that could still come closest
         best = min(max(node.depth + rest, node.smallest), node.largest)
         if (100 + percent) * (overlap + min(rest, best - node.depth)) >= percent * (size + best):
-            stack += [(child, overlap) for child in node.children]
+            children = node.fan.hopeful(own, present, percent, overlap) if node.fan else node.children
+            stack += [(child, overlap) for child in children]
     return found
