@@ -30,12 +30,16 @@ from pyspark.sql import functions as F
 from coursemill.llm.components import connected
 from coursemill.llm.prefix_tree import linked_groups
 from coursemill.llm.staging import staged
-from coursemill.llm.words import shingle_sets, text_slices, words_of
+from coursemill.llm.words import mixed, shingle_sets, text_slices, words_of
 
-SIGNATURE = 16
-SHARED = 5  # of 16, and as large a part of shorter signatures
+SIGNATURE = 64
+SHARED = 34  # of 64, and as large a part of shorter signatures
+BANDS = 16
 CROWD = 1000
 BLOCK_CHARS = 4_000_000
+_rng = np.random.default_rng(5)
+_ORDERS = _rng.integers(1, 2**62, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_SEEDS = _rng.integers(1, 2**62, BANDS, dtype=np.uint64)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -48,12 +52,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are all kept and count as linked, and rows without one find no partner but exact copies.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = staged(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, key binary, signature binary"), "sets")
+    sets = staged(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, key binary, signature binary, bands array<long>"), "sets")
     classes = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("class_id"))
     members = staged(sets.filter("n_shingles > 0").select("doc_id", "n_shingles", "key").join(classes, "key")
                      .select("doc_id", "n_shingles", "class_id"), "classes")
     routes = (sets.join(classes, (sets.key == classes.key) & (sets.doc_id == classes.class_id), "left_semi")
-              .select("doc_id", "signature"))
+              .select("doc_id", "signature", "bands"))
     families = staged(connected(_family_links(routes)), "families")
     groups = connected(_exact_links(texts, families, percent))
     labelled = (members.join(groups, members.class_id == groups.node, "left")
@@ -64,47 +68,56 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, signatures = [], [], []
+        sizes, keys, signatures, bands = [], [], [], []
         for text in text_slices(batch.column("text")):
             for entries in shingle_sets(words_of(text)):
                 sizes.append(len(entries))
                 total = int(entries.sum(dtype=np.uint64)), int((entries * (entries | np.uint64(1))).sum(dtype=np.uint64))
                 keys.append(b"".join(x.to_bytes(8, "little") for x in (*total, len(entries))))
-                signatures.append(entries[:SIGNATURE].tobytes())
+                sample = entries[:SIGNATURE].astype(np.uint32)
+                signatures.append(sample.tobytes())
+                bands.append(_bands(sample))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "key", "signature"])
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()),
+             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "signature", "bands"])
+
+
+def _bands(sample: np.ndarray) -> np.ndarray:
+    """One number per pair of orders: the entries of the sample that come first in both."""
+    if not len(sample):
+        return np.zeros(0, np.int64)
+    least = ((sample.astype(np.uint64)[:, None] * _ORDERS) >> np.uint64(32)).min(axis=0)
+    return mixed((least[::2] << np.uint64(32)) + least[1::2] + _BAND_SEEDS).view(np.int64)
 
 
 def _family_links(routes: DataFrame) -> DataFrame:
     """Links that join classes whose signatures share at least ``SHARED`` entries.
 
-    The rows of a crowded entry are dealt over several tasks, by another hash for each entry; its
-    first classes go to all of them.  Two near-duplicates share many entries, so they meet.
+    The rows of a crowded band are dealt over several tasks, by another hash for each band; its first
+    class goes to all of them.  Two near-duplicates share many bands, so they meet.
     """
-    width = 8
-    entries = (routes.withColumn("at", F.explode(F.expr(f"sequence(0, cast(length(signature) / {width} as int) - 1)")))
-               .select("doc_id", "signature", F.expr(f"substring(signature, at * {width} + 1, {width})").alias("entry")))
-    common = entries.groupBy("entry").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
+    bands = routes.select("doc_id", F.explode("bands").alias("band"))
+    common = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
     parts = F.ceil(F.col("n") / CROWD).cast("int")
     part = F.when(F.col("doc_id") == F.col("first_id"), F.sequence(F.lit(0), parts - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("doc_id", "entry"), parts).cast("int")))
-    dealt = (entries.join(common.hint("merge"), "entry").select("doc_id", "signature", "entry", F.explode(part).alias("part"))
-             .repartition("entry", "part").sortWithinPartitions("entry", "part", "doc_id"))
+        F.array(F.pmod(F.xxhash64("doc_id", "band"), parts).cast("int")))
+    shared = bands.join(common.hint("merge"), "band").select("doc_id", "band", F.explode(part).alias("part"))
+    dealt = (shared.join(routes.select("doc_id", "signature").hint("merge"), "doc_id")
+             .repartition("band", "part").sortWithinPartitions("band", "part", "doc_id"))
     return dealt.mapInArrow(_similar_signatures, "a long, b long").distinct()
 
 
 def _similar_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per entry and part, link each class to an earlier one with a similar signature."""
+    """Per band and part, link each class to an earlier one with a similar signature."""
     held: list[tuple[int, bytes]] = []
     key = None
     links: list[tuple[int, int]] = []
     for batch in batches:
-        columns = [batch.column(x).to_pylist() for x in ("entry", "part", "doc_id", "signature")]
-        for entry, part, doc_id, signature in zip(*columns):
-            if (entry, part) != key:
+        columns = [batch.column(x).to_pylist() for x in ("band", "part", "doc_id", "signature")]
+        for band, part, doc_id, signature in zip(*columns):
+            if (band, part) != key:
                 links += _chain(held)
-                held, key = [], (entry, part)
+                held, key = [], (band, part)
             held.append((doc_id, signature))
         yield _link_batch(links)
         links = []
@@ -120,10 +133,11 @@ def _chain(held: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
     """Spanning links of the classes in one crowd whose signatures are similar, found breadth first."""
     if len(held) < 2:
         return []
-    sizes = np.array([len(s) // 8 for _, s in held])
-    ids = np.array([i for i, _ in held])
-    entries = np.frombuffer(b"".join(s for _, s in held), np.uint64)
-    owner = np.repeat(np.arange(len(held)), sizes)
+    ids = [i for i, _ in held]
+    sizes = np.array([len(s) // 4 for _, s in held])
+    begin = np.cumsum(sizes) - sizes
+    values, entries = np.unique(np.frombuffer(b"".join(s for _, s in held), np.uint32), return_inverse=True)
+    present = np.zeros(len(values), bool)
     left = np.ones(len(held), bool)
     links = []
     for seed in range(len(held)):
@@ -133,11 +147,13 @@ def _chain(held: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
         queue = [seed]
         while queue and left.any():
             at = queue.pop()
-            own = entries[owner == at]
-            shared = np.bincount(owner[np.isin(entries, own)], minlength=len(held))
-            near = np.flatnonzero(left & (shared >= -(-SHARED * np.minimum(sizes, len(own)) // SIGNATURE)))
+            own = entries[begin[at]:begin[at] + sizes[at]]
+            present[own] = True
+            shared = np.add.reduceat(present[entries], begin, dtype=np.int64)
+            present[own] = False
+            near = np.flatnonzero(left & (SIGNATURE * shared >= SHARED * np.minimum(sizes, len(own))))
             left[near] = False
-            links += [(int(ids[at]), int(x)) for x in ids[near]]
+            links += [(ids[at], ids[x]) for x in near]
             queue += near.tolist()
     return links
 
