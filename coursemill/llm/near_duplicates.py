@@ -5,17 +5,17 @@ the threshold; groups are the connected components of these links.
 
 1. Each text becomes a set of 64-bit shingle hashes in one global order, the order of the hashes.
    Equal sets are joined into one class, so exact copies cost nothing further.
-2. The first ``SIGNATURE`` entries of each set route it: classes that share entries of their
-   signatures are gathered into families.  Of the first 16 entries of the union of two sets with a
-   similarity of 0.8, each is in both with a chance of 0.8, so a pair at the threshold shares fewer
-   than ``SHARED`` of them with a chance of 3e-6, and a closer pair with less; a pair missed here can
-   still meet through the rest of its family.
+2. The first ``SIGNATURE`` entries of each set are its signature.  Of the first 64 entries of the union
+   of two sets with a similarity of 0.8, each is in both with a chance of 0.8, so a pair at the threshold
+   shares fewer than ``SHARED`` of them with a chance of 3e-7, and a closer pair with less.
+   Classes whose signatures share that many are gathered into families; they meet through bands, each
+   made of two min-hashes of the signature.  A pair missed here can still meet through its family.
 3. Within a family, whole sets are stored in a prefix tree and searched with exact counts: texts
    with a common beginning share the overlap counted so far, and a subtree is left as soon as the
    entries that remain cannot reach the threshold.
 
-Families of any size are whole: large ones are cut into blocks, and every pair of blocks is searched
-by a task of its own.
+Families of any size are whole: large ones are cut into blocks, searched one by one.  Then every text
+outside the largest group found so far is searched for in all other blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.llm.components import connected
@@ -159,32 +159,67 @@ def _chain(held: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
 
 
 def _exact_links(texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links of the classes in each family whose whole sets reach the threshold."""
+    """Links of the classes in each family whose whole sets reach the threshold; they span each group."""
     chosen = (texts.join(families.hint("merge"), texts.doc_id == families.node)
               .select("doc_id", "text", F.col("component").alias("family"), F.length("text").alias("chars")))
     chosen = staged(chosen, "members")
-    sizes = chosen.groupBy("family").agg(F.ceil(F.sum("chars") / BLOCK_CHARS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks"), F.lit(1)) - 1))
-    dealt = (chosen.join(sizes, "family").withColumn("block", block).withColumn("other", other)
-             .select("family", "doc_id", "text", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "doc_id"))
+    sizes = chosen.groupBy("family").agg(_blocks(F.sum("chars")).alias("blocks"), F.min("doc_id").alias("first_id"))
+    block = F.when(F.col("doc_id") == F.col("first_id"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
+    dealt = chosen.join(sizes, "family").select("family", "doc_id", "text", F.lit(True).alias("asks"), F.explode(block).alias("low"), F.lit(0).alias("high"))
+    within = staged(_searched(dealt, percent), "links_within")
+    large = sizes.filter("blocks > 1").select("family")
+    if large.isEmpty():
+        return within
+    return within.unionByName(_links_across(chosen, large, within, percent))
+
+
+def _links_across(chosen: DataFrame, large: DataFrame, within: DataFrame, percent: int) -> DataFrame:
+    """Links between the blocks of large families.
+
+    The largest group that the blocks have found in a family needs no search of its own any more.  All
+    other texts are searched for in every block, so the work grows with their number times the family.
+    """
+    groups = connected(within)
+    slim = chosen.select("family", "doc_id", "chars").join(large, "family").dropDuplicates(["doc_id"])
+    grouped = slim.join(groups, slim.doc_id == groups.node, "left").select("family", "doc_id", "chars", F.coalesce("component", "doc_id").alias("group"))
+    by_group = grouped.groupBy("family", "group").agg(F.sum("chars").alias("chars"))
+    main = by_group.groupBy("family").agg(F.max_by("group", F.struct("chars", "group")).alias("main"), F.max("chars").alias("main_chars"), F.sum("chars").alias("chars"))
+    main = main.filter("chars > main_chars").select("family", "main", _blocks(F.col("main_chars")).alias("mains"), _blocks(F.col("chars") - F.col("main_chars")).alias("others"))
+    asks = F.col("group") != F.col("main")
+    place = F.when(asks, F.pmod(F.xxhash64("doc_id"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("doc_id"), "mains")).cast("int")
+    meets = F.sequence(F.lit(0), F.col("others") + F.when(asks, F.col("mains")).otherwise(0) - 1)
+    placed = grouped.join(main, "family").select("doc_id", asks.alias("asks"), place.alias("place"), meets.alias("meets"))
+    dealt = (chosen.join(placed, "doc_id").withColumn("other", F.explode("meets"))
+             .select("family", "doc_id", "text", "asks", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")))
+    return _searched(dealt, percent)
+
+
+def _blocks(chars: Column) -> Column:
+    return F.ceil(chars / BLOCK_CHARS).cast("int")
+
+
+def _searched(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links among the texts of each ``family``, ``low`` and ``high``, each with one that ``asks``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
         sets: list[np.ndarray] = []
+        asks: list[bool] = []
         key = None
         for batch in batches:
             keys = list(zip(*(batch.column(x).to_pylist() for x in ("family", "low", "high"))))
             found = [s for text in text_slices(batch.column("text")) for s in shingle_sets(words_of(text))]
             links: list[tuple[int, int]] = []
-            for now, doc_id, entries in zip(keys, batch.column("doc_id").to_pylist(), found):
+            for now, doc_id, ask, entries in zip(keys, batch.column("doc_id").to_pylist(), batch.column("asks").to_pylist(), found):
                 if now != key:
-                    links += linked_groups(ids, sets, percent)
-                    ids, sets, key = [], [], now
+                    links += linked_groups(ids, sets, percent, asks)
+                    ids, sets, asks, key = [], [], [], now
                 ids.append(doc_id)
                 sets.append(entries)
+                asks.append(ask)
             yield _link_batch(links)
-        yield _link_batch(linked_groups(ids, sets, percent))
+        yield _link_batch(linked_groups(ids, sets, percent, asks))
 
-    return dealt.mapInArrow(search, "a long, b long")
+    placed = dealt.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "doc_id")
+    return placed.mapInArrow(search, "a long, b long")

@@ -87,11 +87,12 @@ def _build(sets: list[np.ndarray]) -> tuple[_Node, list[_Node]]:
     return root, ends
 
 
-def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int, asks: list[bool] | None = None) -> list[tuple[int, int]]:
     """Links that span each group of sets connected by a Jaccard similarity of ``percent`` or more.
 
     ``sets`` are sorted and distinct.  Groups grow breadth first: each set searches the tree for sets
     not reached yet, so a large group of copies needs about one search of the whole tree.
+    Sets that do not ask, if ``asks`` is given, count as linked with each other already.
     """
     if len(ids) < 2:
         return []
@@ -109,8 +110,9 @@ def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int) -> list[
             node.left -= 1
             node = node.parent
 
+    asks = asks or [True] * len(ids)
     for seed in range(len(ids)):
-        if reached[seed]:
+        if reached[seed] or not asks[seed]:
             continue
         reach(seed)
         queue = [seed]
@@ -119,10 +121,12 @@ def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int) -> list[
             present[sets[at]] = True
             near = [x for x in _search(root, sets[at], present, percent) if not reached[x]]
             present[sets[at]] = False
-            for x in near:
+            asking = [x for x in near if asks[x]]
+            for x in asking:
                 reach(x)
-                links.append((ids[at], ids[x]))
-            queue += near
+            known = [x for x in near if not asks[x]][:1]
+            links += [(ids[at], ids[x]) for x in asking + known]
+            queue += asking
     return links
 
 
