@@ -54,10 +54,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = staged(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, key binary, signature binary, bands array<long>"), "sets")
     classes = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("class_id"))
-    members = staged(sets.filter("n_shingles > 0").select("doc_id", "n_shingles", "key").join(classes, "key")
-                     .select("doc_id", "n_shingles", "class_id"), "classes")
-    routes = (sets.join(classes, (sets.key == classes.key) & (sets.doc_id == classes.class_id), "left_semi")
-              .select("doc_id", "signature", "bands"))
+    first = F.col("doc_id") == F.col("class_id")
+    members = staged(sets.filter("n_shingles > 0").join(classes, "key")
+                     .select("doc_id", "n_shingles", "class_id", *[F.when(first, F.col(c)).alias(c) for c in ("signature", "bands")]), "classes")
+    routes = members.filter(first).select("doc_id", "signature", "bands")
     families = staged(connected(_family_links(routes)), "families")
     groups = connected(_exact_links(texts, families, percent))
     labelled = (members.join(groups, members.class_id == groups.node, "left")
@@ -108,7 +108,7 @@ def _family_links(routes: DataFrame) -> DataFrame:
 
 
 def _similar_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per band and part, link each class to an earlier one with a similar signature."""
+    """Per band and part, link each class to the first one that similar signatures connect it to."""
     held: list[tuple[int, bytes]] = []
     key = None
     links: list[tuple[int, int]] = []
@@ -130,7 +130,7 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _chain(held: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
-    """Spanning links of the classes in one crowd whose signatures are similar, found breadth first."""
+    """Link the classes in one crowd that similar signatures connect to the first of them, found breadth first."""
     if len(held) < 2:
         return []
     ids = [i for i, _ in held]
@@ -153,7 +153,7 @@ def _chain(held: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
             present[own] = False
             near = np.flatnonzero(left & (SIGNATURE * shared >= SHARED * np.minimum(sizes, len(own))))
             left[near] = False
-            links += [(ids[at], ids[x]) for x in near]
+            links += [(ids[seed], ids[x]) for x in near]
             queue += near.tolist()
     return links
 

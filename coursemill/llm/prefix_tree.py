@@ -88,7 +88,7 @@ def _build(sets: list[np.ndarray]) -> tuple[_Node, list[_Node]]:
 
 
 def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int, asks: list[bool] | None = None) -> list[tuple[int, int]]:
-    """Links that span each group of sets connected by a Jaccard similarity of ``percent`` or more.
+    """Link each group of sets connected by a Jaccard similarity of ``percent`` or more to its first set.
 
     ``sets`` are sorted and distinct.  Groups grow breadth first: each set searches the tree for sets
     not reached yet, so a large group of copies needs about one search of the whole tree.
@@ -125,7 +125,7 @@ def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int, asks: li
             for x in asking:
                 reach(x)
             known = [x for x in near if not asks[x]][:1]
-            links += [(ids[at], ids[x]) for x in asking + known]
+            links += [(ids[seed], ids[x]) for x in asking + known]
             queue += asking
     return links
 

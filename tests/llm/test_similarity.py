@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from coursemill.llm import near_duplicates
 from coursemill.llm.components import connected
 from coursemill.llm.near_duplicates import near_duplicate_groups
 from coursemill.llm.neighbours import nearest_vectors
@@ -46,7 +48,9 @@ def test_prefix_tree_finds_all_groups():
         assert smallest_reachable(range(len(sets)), links) == smallest_reachable(range(len(sets)), true)
 
 
-def test_near_duplicates_against_brute_force(spark):
+@pytest.mark.parametrize("block_chars", [4_000_000, 2_000])
+def test_near_duplicates_against_brute_force(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CHARS", block_chars)
     rng = random.Random(2)
     bases = [[rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(n)] for n in (3, 6, 40, 200, 400)]
     texts = [None, "", "  ", "A b", "a  B"]
