@@ -54,13 +54,14 @@ def _list(values: np.ndarray) -> pa.Array:
 def total_counts(blocks: DataFrame) -> DataFrame:
     """Per block and word number: the word's ``total`` in all blocks, its ``kind``, and whether this is its ``first`` row.
 
+    Only the first row has the ``word`` itself, as a hash.
     A frequent word has one row per block here, however often it is written.
     """
     each = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "kinds")).alias("number", "w"))
     same = Window.partitionBy("word")
     return (each.select("block", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("own"), F.col("w.kinds").alias("kind"))
             .withColumn("total", F.sum("own").over(same)).withColumn("first", F.col("block") == F.min("block").over(same))
-            .select("block", "number", "own", "kind", "total", "first"))
+            .select("block", "number", "own", "kind", "total", "first", F.when(F.col("first"), F.col("word")).alias("word")))
 
 
 def document_sums(blocks: DataFrame, totals: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from coursemill.llm import chat, fingerprints
+from coursemill.llm import chat, fingerprints, maxent
 from coursemill.llm.languages import fit_languages, viterbi, with_languages
 from coursemill.llm.maxent import scored_texts
 from coursemill.llm.mixture import mixture_plan, source_targets, with_repeats
@@ -160,6 +160,23 @@ def test_likelihoods_count_exactly(spark, documents):
         assert r.base_score == pytest.approx(sum(logs)) and r.score < 0
 
 
+def test_word_model_learns_from_every_text(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["red", "green", "blue"], k=3)) for _ in range(5000)]
+    docs = spark.createDataFrame([(i, t, i % 5 > 0) for i, t in enumerate(texts)], "doc_id long, text string, counted boolean")
+    _, totals = maxent.staged_counts(docs, maxent.shared_codes)
+    top = maxent.frequent_words(totals)
+    counts = Counter(w for i, t in enumerate(texts) if i % 5 for w in t.split())
+    assert [r.total for r in top] == sorted(counts.values(), reverse=True)
+    frequent = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
+    coded = maxent.coded_texts(docs, frequent, 7).collect()
+    assert sorted(i for r in coded for i in r.learn_ids) == [i for i in range(5000) if i % 5]
+    learned = []
+    monkeypatch.setattr(maxent, "_classes", lambda pairs: learned.append(pairs.sum()) or (np.arange(256) // 16, np.arange(256) % 16))
+    maxent.fit_word_model(maxent.coded_texts(docs, frequent, 7), frequent, rounds=1)
+    assert learned == [4000 * 4 - sum(len(r.learn_ids) > 0 for r in coded)]  # every pair of neighbours in each part
+
+
 @pytest.mark.parametrize("text", ["", "</s>[INST] ok [/INST]", "<\\s> <\\\\s> <|im_end|>\n", "plain"])  # made up
 def test_chat_texts_survive_the_template(text):
     turns = [("user", text), ("assistant", text), ("odd\n\\role", text)]
