@@ -2,8 +2,9 @@
 
 A merge-type (BPE) model joins neighbouring pieces in the order of their scores.  Here every candidate
 merge is dropped for good with a given chance when it comes up, decided by a hash of the seed, the
-word, its variant and the place of the merge.  A text thus gets other pieces under another seed, and
-the same ones whenever the job is run again.  All distinct words of a slice are merged side by side.
+document, the word, its position and the place of the merge.  A text thus gets other pieces under
+another seed, and the same ones whenever the job is run again.  Each occurrence of a word has draws of
+its own; those that drop nothing share the merges of the distinct word.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from coursemill.llm.arrow_columns import with_columns
 from coursemill.llm.words import TextSlice, mixed, running_hashes, text_slices
 
 SPACE = 0x2581  # stands for a blank in pieces
-VARIANTS = 8
 SLICE_BYTES = 1 << 18
 _NEVER = np.int64(1) << 62
 _RAW = 1 << 30  # symbols from here on are characters without a piece, spelled as bytes
@@ -84,10 +84,18 @@ class PieceTables:
         return out
 
 
-def _merge_units(tables: PieceTables, symbols: np.ndarray, sizes: np.ndarray, keys: np.ndarray,
-                 dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the symbols of each unit until no candidate is left; returns symbols and sizes in the same order."""
-    limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+def _limit(dropout: float) -> np.uint64:
+    """Draws below this drop their merge."""
+    return np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+
+
+def _merge_units(tables: PieceTables, symbols: np.ndarray, sizes: np.ndarray, keys: np.ndarray | None = None, dropout: float = 0,
+                 seen: list[tuple[np.ndarray, np.ndarray]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the symbols of each unit until no candidate is left; returns symbols and sizes in the same order.
+
+    ``keys`` decide, with the marks of the candidates, which merges are dropped; without them none is.
+    The units and marks of all candidates that come up are added to ``seen``.
+    """
     origin = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     unit = np.repeat(np.arange(len(sizes)), sizes)
 
@@ -98,10 +106,14 @@ def _merge_units(tables: PieceTables, symbols: np.ndarray, sizes: np.ndarray, ke
         fits = (unit[after] == unit[at]) & (after > at) & (left < _RAW) & (right < _RAW)
         piece = np.full(len(at), -1, np.int64)
         piece[fits] = tables.merge(left[fits], right[fits])
-        if dropout > 0:
-            draw = mixed(keys[unit[at]] + origin[at].astype(np.uint64) * _FACTORS[1]
-                         + left.astype(np.uint64) * _FACTORS[2] + right.astype(np.uint64) * _FACTORS[3])
-            piece[draw < limit] = -1
+        found = np.flatnonzero(piece >= 0)
+        if keys is not None or seen is not None:
+            marks = (origin[at[found]].astype(np.uint64) * _FACTORS[1] + left[found].astype(np.uint64) * _FACTORS[2]
+                     + right[found].astype(np.uint64) * _FACTORS[3])
+            if seen is not None:
+                seen.append((unit[at[found]], marks))
+            if keys is not None:
+                piece[found[mixed(keys[unit[at[found]]] + marks) < _limit(dropout)]] = -1
         return piece, np.where(piece >= 0, (tables.rank[piece] << 32) + origin[at], _NEVER)
 
     piece, order = candidates(np.arange(len(symbols)))
@@ -149,18 +161,35 @@ def encode_slice(tables: PieceTables, text: TextSlice, ids: np.ndarray, dropout:
     starts = np.flatnonzero(opens)
     sizes = np.diff(np.append(starts, len(symbols)))
     row = full[np.searchsorted(begins, starts, side="right") - 1] if len(starts) else starts
-    keys = running_hashes(mixed(symbols.astype(np.uint64)))(starts, starts + sizes)
-    if dropout > 0:
-        owner = mixed(ids[row].astype(np.uint64) * _FACTORS[1] + np.arange(len(starts), dtype=np.uint64) - np.searchsorted(row, row).astype(np.uint64))
-        keys = mixed(keys + (owner % np.uint64(VARIANTS)) * _FACTORS[2] + np.uint64(seed * int(_FACTORS[3]) % 2**64))
-    keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    merged, counts = _merge_units(tables, symbols[places(starts[first], sizes[first])], sizes[first], keys, dropout)
+    words = running_hashes(mixed(symbols.astype(np.uint64)))(starts, starts + sizes)
+    _, first, which = np.unique(words, return_index=True, return_inverse=True)
+    seen = [] if dropout > 0 else None
+    merged, counts = _merge_units(tables, symbols[places(starts[first], sizes[first])], sizes[first], seen=seen)
+    if seen:
+        position = np.arange(len(starts)) - np.searchsorted(row, row)
+        owner = mixed(ids[row].astype(np.uint64) * _FACTORS[1] + position.astype(np.uint64))
+        keys = mixed(words + owner * _FACTORS[2] + np.uint64(seed * int(_FACTORS[3]) % 2**64))
+        own = _with_drops(keys, which, len(first), seen, dropout)
+        again, more = _merge_units(tables, symbols[places(starts[own], sizes[own])], sizes[own], keys[own], dropout)
+        which[own] = len(counts) + np.arange(len(own))
+        merged, counts = np.concatenate([merged, again]), np.concatenate([counts, more])
     offsets = np.cumsum(counts) - counts
     tokens = merged[places(offsets[which], counts[which])]
     per_row = np.bincount(row, counts[which], minlength=len(borders) - 1).astype(np.int64)
     return _spelled(tables, tokens, per_row)
 
 
+def _with_drops(keys: np.ndarray, which: np.ndarray, words: int, seen: list[tuple[np.ndarray, np.ndarray]], dropout: float) -> np.ndarray:
+    """Occurrences that drop any of the merges that come up in their distinct word, of number ``which``."""
+    unit, marks = (np.concatenate(x) for x in zip(*seen))
+    marks = marks[np.argsort(unit, kind="stable")]
+    sizes = np.bincount(unit, minlength=words)
+    starts = np.cumsum(sizes) - sizes
+    occurrence = np.repeat(np.arange(len(which)), sizes[which])
+    dropped = mixed(keys[occurrence] + marks[places(starts[which], sizes[which])]) < _limit(dropout)
+    return np.flatnonzero(np.bincount(occurrence[dropped], minlength=len(which)))
+
+
 def _spelled(tables: PieceTables, tokens: np.ndarray, per_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace characters without a piece by the tokens of their UTF-8 bytes."""
     raw = np.flatnonzero(tokens >= _RAW)

@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from coursemill.llm import chat, fingerprints, maxent
+from coursemill.llm import chat, fingerprints, maxent, segmentation
 from coursemill.llm.languages import fit_languages, viterbi, with_languages
 from coursemill.llm.maxent import scored_texts
 from coursemill.llm.mixture import mixture_plan, source_targets, with_repeats
@@ -65,6 +65,16 @@ def test_seeds_change_the_segmentation_and_reruns_do_not(spark, model):
     assert found[0] == found[1] and len({tuple(f) for f in found}) > 1
 
 
+def test_every_occurrence_of_a_word_has_its_own_draws(model, monkeypatch):
+    tables = PieceTables(model)
+    part = next(text_slices(pa.array(["internationalisation"] * 2000 + ["The organisation of organisations"])))
+    tokens, sizes = encode_slice(tables, part, np.arange(2001), 0.1, 1)
+    assert len({tuple(t) for t in np.split(tokens, np.cumsum(sizes)[:-1])}) > 20
+    monkeypatch.setattr(segmentation, "_with_drops", lambda keys, *_: np.arange(len(keys)))  # no shared merges
+    alone = encode_slice(tables, part, np.arange(2001), 0.1, 1)
+    assert np.array_equal(tokens, alone[0]) and np.array_equal(sizes, alone[1])
+
+
 def test_languages_of_held_out_documents_and_odd_texts(spark, documents):
     fitted = fit_languages(documents.filter("doc_id % 2 = 0"))
     held = with_languages(documents.filter("doc_id % 2 = 1"), fitted)
