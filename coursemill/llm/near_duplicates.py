@@ -91,33 +91,67 @@ def _bands(sample: np.ndarray) -> np.ndarray:
 
 
 def _family_links(routes: DataFrame) -> DataFrame:
-    """Links that join classes whose signatures share at least ``SHARED`` entries.
+    """Links that join classes which share a band and at least ``SHARED`` entries of their signatures.
 
-    The rows of a crowded band are dealt over several tasks, by another hash for each band; its first
-    class goes to all of them.  Two near-duplicates share many bands, so they meet.
+    The rows of a crowded band are dealt over several tasks; its first class goes to all of them.
     """
     bands = routes.select("doc_id", F.explode("bands").alias("band"))
-    common = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
-    parts = F.ceil(F.col("n") / CROWD).cast("int")
+    common = staged(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1"), "bands")
+    parts = _crowds(F.col("n"))
     part = F.when(F.col("doc_id") == F.col("first_id"), F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("doc_id", "band"), parts).cast("int")))
-    shared = bands.join(common.hint("merge"), "band").select("doc_id", "band", F.explode(part).alias("part"))
-    dealt = (shared.join(routes.select("doc_id", "signature").hint("merge"), "doc_id")
-             .repartition("band", "part").sortWithinPartitions("band", "part", "doc_id"))
-    return dealt.mapInArrow(_similar_signatures, "a long, b long").distinct()
+    shared = bands.join(common.hint("merge"), "band").select("doc_id", "band", F.explode(part).alias("low"), F.lit(0).alias("high"))
+    within = staged(_signature_links(shared, routes), "links_in_crowds")
+    crowded = common.filter(F.col("n") > CROWD).select("band")
+    if crowded.isEmpty():
+        return within
+    return within.unionByName(_links_across_crowds(bands.join(crowded, "band"), routes, within)).distinct()
+
+
+def _links_across_crowds(bands: DataFrame, routes: DataFrame, within: DataFrame) -> DataFrame:
+    """Links between the parts of crowded bands.
+
+    Classes of the largest group of a band are linked already.  All others meet every class of the band.
+    """
+    groups = connected(within)
+    grouped = bands.join(groups, bands.doc_id == groups.node, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    by_group = grouped.groupBy("band", "group").agg(F.count("*").alias("n"))
+    main = by_group.groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("main_n"), F.sum("n").alias("n"))
+    main = main.filter("n > main_n").select("band", "main", _crowds(F.col("main_n")).alias("mains"), _crowds(F.col("n") - F.col("main_n")).alias("others"))
+    place, meets = _meetings(F.col("group") != F.col("main"))
+    dealt = (grouped.join(main, "band").select("doc_id", "band", place.alias("place"), F.explode(meets).alias("other"))
+             .select("doc_id", "band", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")))
+    return _signature_links(dealt, routes)
+
+
+def _crowds(rows: Column) -> Column:
+    return F.ceil(rows / CROWD).cast("int")
+
+
+def _meetings(asks: Column) -> tuple[Column, Column]:
+    """Block of a row, and the blocks it meets: rows that ask meet all, the ``mains`` only the ``others``."""
+    place = F.when(asks, F.pmod(F.xxhash64("doc_id"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("doc_id"), "mains")).cast("int")
+    return place, F.sequence(F.lit(0), F.col("others") + F.when(asks, F.col("mains")).otherwise(0) - 1)
+
+
+def _signature_links(dealt: DataFrame, routes: DataFrame) -> DataFrame:
+    """Links among the classes of each ``band``, ``low`` and ``high``."""
+    placed = (dealt.join(routes.select("doc_id", "signature").hint("merge"), "doc_id")
+              .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "doc_id"))
+    return placed.mapInArrow(_similar_signatures, "a long, b long").distinct()
 
 
 def _similar_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per band and part, link each class to the first one that similar signatures connect it to."""
+    """Per band, ``low`` and ``high``, link each class to the first one that similar signatures connect it to."""
     held: list[tuple[int, bytes]] = []
     key = None
     links: list[tuple[int, int]] = []
     for batch in batches:
-        columns = [batch.column(x).to_pylist() for x in ("band", "part", "doc_id", "signature")]
-        for band, part, doc_id, signature in zip(*columns):
-            if (band, part) != key:
+        columns = [batch.column(x).to_pylist() for x in ("band", "low", "high", "doc_id", "signature")]
+        for *now, doc_id, signature in zip(*columns):
+            if now != key:
                 links += _chain(held)
-                held, key = [], (band, part)
+                held, key = [], now
             held.append((doc_id, signature))
         yield _link_batch(links)
         links = []
@@ -187,8 +221,7 @@ def _links_across(chosen: DataFrame, large: DataFrame, within: DataFrame, percen
     main = by_group.groupBy("family").agg(F.max_by("group", F.struct("chars", "group")).alias("main"), F.max("chars").alias("main_chars"), F.sum("chars").alias("chars"))
     main = main.filter("chars > main_chars").select("family", "main", _blocks(F.col("main_chars")).alias("mains"), _blocks(F.col("chars") - F.col("main_chars")).alias("others"))
     asks = F.col("group") != F.col("main")
-    place = F.when(asks, F.pmod(F.xxhash64("doc_id"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("doc_id"), "mains")).cast("int")
-    meets = F.sequence(F.lit(0), F.col("others") + F.when(asks, F.col("mains")).otherwise(0) - 1)
+    place, meets = _meetings(asks)
     placed = grouped.join(main, "family").select("doc_id", asks.alias("asks"), place.alias("place"), meets.alias("meets"))
     dealt = (chosen.join(placed, "doc_id").withColumn("other", F.explode("meets"))
              .select("family", "doc_id", "text", "asks", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")))

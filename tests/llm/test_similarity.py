@@ -71,6 +71,15 @@ def test_near_duplicates_against_brute_force(spark, monkeypatch, block_chars):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_all_pairs_of_a_crowded_band_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 5)
+    kinds = [i % 20 if i < 40 else 99 for i in range(70)]  # twenty pairs and one large group
+    rows = [(i, bytearray(np.arange(64 * k, 64 * k + 64, dtype=np.uint32).tobytes()), [7]) for i, k in enumerate(kinds)]
+    routes = spark.createDataFrame(rows, "doc_id long, signature binary, bands array<long>")
+    found = {r.node: r.component for r in connected(near_duplicates._family_links(routes)).collect()}
+    assert found == {i: kinds.index(k) for i, k in enumerate(kinds)}
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 16))
