@@ -24,7 +24,10 @@ from coursemill.llm.staging import staged
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null texts and texts without a letter."""
-    labelled = with_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:  # no document has a label to learn from
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = with_languages(docs, model)
     return labelled.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coursemill.llm import chat, fingerprints, maxent, segmentation
 from coursemill.llm.languages import fit_languages, viterbi, with_languages
 from coursemill.llm.maxent import scored_texts
@@ -84,6 +85,11 @@ def test_languages_of_held_out_documents_and_odd_texts(spark, documents):
     assert with_languages(frame(spark, ["a b"]), fit_languages(documents.limit(0))).first().lang_pred == "und"
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = frame(spark, [None, "", "12 !", "Some words", "\u4e2d\u6587"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [3, 4]
+
+
 def test_spans_of_mixed_text(spark, documents):
     fitted = fit_languages(documents)
     texts = {r.lang: r.text[:600] for r in documents.filter("length(text) > 1000").dropDuplicates(["lang"]).collect()}
