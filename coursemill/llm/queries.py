@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.llm.centroids import LARGEST, clustered
 from coursemill.llm.fingerprints import edited_fingerprints
 from coursemill.llm.languages import fit_languages, with_languages
 from coursemill.llm.maxent import scored_texts
@@ -17,6 +18,7 @@ from coursemill.llm.quality import fit_quality, with_quality
 from coursemill.llm.repeated_spans import without_repeated_passages
 from coursemill.llm.sampling import fold
 from coursemill.llm.segmentation import with_tokens
+from coursemill.llm.simhash import fingerprint_groups
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,22 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document; fold 2 of 7 is held out from learning."""
     return scored_texts(table(spark, base_dir, "documents"), fold("doc_id", 7) == 2)
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings in 40 clusters after five rounds, from the 40 whose vec_id comes first by hash.
+
+    Only vectors of 64 finite components take part, as whole numbers of 256ths; so do not those with a
+    component of half a million or more, whose distances would not fit into 64 bits.
+    """
+    usable = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * 256 < LARGEST - 1)
+    vectors = (table(spark, base_dir, "embeddings").filter((F.size("embedding") == 64) & F.forall("embedding", usable))
+               .select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int")).alias("point")))
+    start = vectors.orderBy(F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256).asc_nulls_last(), "point").limit(40).collect()
+    return clustered(vectors, [row.point for row in start], rounds=5).withColumnRenamed("id", "vec_id")
+
+
+def similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document with its SimHash fingerprint and the smallest doc_id of its group (two differing bits)."""
+    found = fingerprint_groups(table(spark, base_dir, "documents"), reach=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

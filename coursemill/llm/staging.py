@@ -15,7 +15,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     The files outlive lost executors, so no later stage recomputes what led to them.  They stay
     until the checkpoint folder is cleared, because the returned frame is read lazily.
     """
+    return staged_with_path(df, name)[0]
+
+
+def staged_with_path(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Like ``staged``, with the new folder's path for a job that removes it once it is replaced."""
     spark: SparkSession = df.sparkSession
     path = f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
