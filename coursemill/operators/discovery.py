@@ -229,6 +229,17 @@ def latest_page_fetches(portal_fetches: DataFrame, course_fetches: DataFrame) ->
     return portal.unionByName(course)
 
 
+def listing_fetch_history(course_fetches: DataFrame) -> DataFrame:
+    """Every fetch of each listing url in order of time, and whether it is the one used."""
+    fetches = course_fetches.select("url", "page_id", "fetched_at", "http_status").distinct()
+    of_url = Window.partitionBy("url")
+    made = F.struct("fetched_at", "page_id")
+    best = F.max(F.when(F.col("http_status") == 200, made)).over(of_url)
+    return fetches.select("url", "page_id", "fetched_at", "http_status",
+                          F.row_number().over(of_url.orderBy("fetched_at", "page_id")).cast("long").alias("attempt"),
+                          made.eqNullSafe(best).alias("used"))
+
+
 def page_elements(portal_fetches: DataFrame, course_fetches: DataFrame) -> DataFrame:
     """Element rows (select, option, h2, a, table, td) of every good page."""
     cols = ("page_id", "fetched_at", "html")

@@ -17,7 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.operators import discovery, feeds, listings, nest, normalize, quality
+from coursemill.operators import catalog_diff, discovery, feed_versions, feeds, listings, nest, normalize, quality, schedules
 from coursemill.session import work_root
 from coursemill.sinks.files import remove_own_folder
 from coursemill.sources import tables
@@ -53,6 +53,14 @@ class CatalogBuild:
         return cls(tables.portal_pages(spark, base_dir), tables.course_pages(spark, base_dir),
                    tables.enrollment_lines(spark, base_dir))
 
+    @classmethod
+    def as_of(cls, spark: SparkSession, base_dir: str, until: str | None) -> "CatalogBuild":
+        """The run as it was at a given time (ISO text): only pages and feed downloads made by then."""
+        made = feed_versions.fetched_by(until)
+        lines = feed_versions.lines_as_of(tables.feed_fetches(spark, base_dir), tables.enrollment_lines(spark, base_dir),
+                                          tables.earlier_feed_lines(spark, base_dir), until)
+        return cls(tables.portal_pages(spark, base_dir).filter(made), tables.course_pages(spark, base_dir).filter(made), lines)
+
     def use(self, **frames: DataFrame) -> "CatalogBuild":
         """Replace named steps with given frames (e.g. tables already written).
 
@@ -269,6 +277,11 @@ class CatalogBuild:
     def catalog(self) -> DataFrame:
         return nest.catalog(self.course_enrich, self.section_schedules)
 
+    @cached_property
+    def catalog_facts(self) -> DataFrame:
+        """Descriptions and sections of every course, to compare runs with."""
+        return self._keep(catalog_diff.catalog_facts(self.course_enrich, self.section_schedules))
+
     @cached_property
     def sections_by_course(self) -> DataFrame:
         return nest.sections_by_course(self.course_enrich, self.section_schedules)
@@ -277,6 +290,19 @@ class CatalogBuild:
     def catalog_meetings_flat(self) -> DataFrame:
         return nest.catalog_meetings_flat(self.catalog)
 
+    # ------------------------------------------------------ schedules ----
+    @cached_property
+    def instructor_schedule(self) -> DataFrame:
+        return schedules.instructor_schedule(self.day_explode)
+
+    @cached_property
+    def free_rooms(self) -> DataFrame:
+        return schedules.free_rooms(self.day_explode)
+
+    @cached_property
+    def offering_history(self) -> DataFrame:
+        return schedules.offering_history(self.enrollment)
+
     # -------------------------------------------------------- quality ----
     @cached_property
     def null_key_courses(self) -> DataFrame:

@@ -19,11 +19,10 @@ Output layout under ``out_dir``::
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.operators import feeds
+from coursemill.operators import catalog_diff, feed_versions, feeds
 from coursemill.plans.build import CatalogBuild
 from coursemill.sinks.files import publish_json_arrays, publish_text_files
 from coursemill.sinks.tables import (
@@ -136,48 +135,39 @@ def _catalog_arrays(build: CatalogBuild):
 def _publish(build: CatalogBuild, out_dir: str, arrays) -> tuple[list[str], DataFrame]:
     """Publish one kind of JSON array file; describe each file (one row per file).
 
-    The elements are kept while they are written and counted, so they are
-    computed once; the description (one row per published file, a handful
-    per active term) is materialized before they are released.
+    The elements are staged, as they are both written and counted.
     """
-    spark = build.lines.sparkSession
     elements, files, order = arrays
-    elements = elements.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = publish_json_arrays(elements, files, out_dir, order)
-        counts = elements.groupBy("file_name").agg(F.count(F.lit(1)).alias("elements"))
-        described = (files.join(counts, "file_name", "left")
-                     .select("file_name", "term_id", F.coalesce(F.col("elements"), F.lit(0)).cast("long")
-                             .alias("elements")))
-        rows = described.collect()
-    finally:
-        elements.unpersist()
-    return names, spark.createDataFrame(rows, described.schema)
+    elements = build._keep(elements)
+    names = publish_json_arrays(elements, files, out_dir, order)
+    counts = elements.groupBy("file_name").agg(F.count(F.lit(1)).alias("elements"))
+    described = (files.join(counts, "file_name", "left")
+                 .select("file_name", "term_id", F.coalesce(F.col("elements"), F.lit(0)).cast("long")
+                         .alias("elements")))
+    return names, elements.sparkSession.createDataFrame(described.collect(), described.schema)
 
 
-def _with_content(spark: SparkSession, out_dir: str, names: list[str], described: DataFrame) -> DataFrame:
-    return described.join(_read_files(spark, out_dir, names), "file_name")
+def _with_content(build: CatalogBuild, out_dir: str, names: list[str], described: DataFrame) -> DataFrame:
+    """The published files with their text, from a copy that a later run does not replace."""
+    return described.join(build._keep(_read_files(described.sparkSession, out_dir, names)), "file_name")
 
 
 def export_terms_json(build: CatalogBuild, out_dir: str) -> DataFrame:
     """Write terms.json: every listed term as {id, label}, in page order."""
-    spark = build.lines.sparkSession
     names, described = _publish(build, out_dir, _terms_arrays(build))
-    return _with_content(spark, out_dir, names, described).select("file_name", "content")
+    return _with_content(build, out_dir, names, described).select("file_name", "content")
 
 
 def export_subjects_json(build: CatalogBuild, out_dir: str) -> DataFrame:
     """Write subjects_<term>.json per active term: {id, label} in page order."""
-    spark = build.lines.sparkSession
     names, described = _publish(build, out_dir, _subjects_arrays(build))
-    return _with_content(spark, out_dir, names, described).select("term_id", "file_name", "content")
+    return _with_content(build, out_dir, names, described).select("term_id", "file_name", "content")
 
 
 def export_catalog_json(build: CatalogBuild, out_dir: str) -> DataFrame:
     """Write catalog_<term>.json per active term: an array of {"course": document}."""
-    spark = build.lines.sparkSession
     names, described = _publish(build, out_dir, _catalog_arrays(build))
-    return _with_content(spark, out_dir, names, described).select("term_id", "file_name", "content")
+    return _with_content(build, out_dir, names, described).select("term_id", "file_name", "content")
 
 
 def export_repaired_csv(build: CatalogBuild, out_dir: str) -> DataFrame:
@@ -209,13 +199,43 @@ def publish_catalog(build: CatalogBuild, out_dir: str) -> DataFrame:
     enrollment = ingest_enrollment(build, out_dir)
     descriptions = ingest_course_descriptions(build, out_dir)
     build.use(enrollment=enrollment, course_descriptions=descriptions)
+    return _publish_all(build, out_dir)
+
+
+def _publish_all(build: CatalogBuild, out_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Publish terms.json and the other files of the given terms, or of all active ones; describe them."""
     reports = []
-    for kind, arrays in (("terms", _terms_arrays(build)), ("subjects", _subjects_arrays(build)),
-                         ("catalog", _catalog_arrays(build))):
-        _, described = _publish(build, out_dir, arrays)
+    for kind, (elements, files, order) in (("terms", _terms_arrays(build)), ("subjects", _subjects_arrays(build)),
+                                           ("catalog", _catalog_arrays(build))):
+        if terms is not None and kind != "terms":
+            files = files.filter(F.col("term_id").isin(terms))
+            elements = elements.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
+        _, described = _publish(build, out_dir, (elements, files, order))
         reports.append(described.select("file_name", F.lit(kind).alias("kind"), "term_id", "elements"))
-    report = reports[0].unionByName(reports[1]).unionByName(reports[2])
-    return report
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def republish_catalog(before: CatalogBuild, after: CatalogBuild, fetches: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the run ``after`` over the files of the run ``before`` and report what changed.
+
+    ``fetches`` is the feeds' download log up to the later run.  A term is replaced if it is active in that run and the
+    latest download of its feed succeeded; every other term keeps the files it has, because a catalog built
+    from an old or missing download would undo what readers already see.  ``terms.json`` is always replaced.
+    Returns one row per term that is active in either run: its outcome and how many courses were added,
+    removed and changed, counted for kept terms too.  After a stop, a rerun gives the same files and rows.
+    """
+    changes = after._keep(catalog_diff.catalog_diff(before.catalog_facts, after.catalog_facts).select("term_id", "change"))
+    # Terms and feeds come from the portal's few pages: a handful of rows.
+    fresh = F.broadcast(feed_versions.latest_downloads(fetches).filter("last_status = 200").select(F.col("url").alias("feed_url")))
+    replaced = sorted({r.term_id for r in after.active_terms.join(fresh, "feed_url", "left_semi").collect()})
+    active = before.active_terms.select("term_id").union(after.active_terms.select("term_id")).distinct()
+    outcome = F.when(F.col("term_id").isin(replaced), "replaced").otherwise("kept")
+    counts = [F.count(F.when(F.col("change") == c, 1)).alias(c) for c in ("added", "removed", "changed")]
+    report = (active.join(changes, "term_id", "left").groupBy("term_id").agg(*counts)
+              .select("term_id", outcome.alias("outcome"), "added", "removed", "changed"))
+    rows = report.collect()
+    _publish_all(after, out_dir, replaced)
+    return changes.sparkSession.createDataFrame(rows, report.schema)
 
 
 # ---------------------------------------------------------------- tables ----
@@ -262,21 +282,13 @@ def refresh_catalog_terms(build: CatalogBuild, out_dir: str, term_ids: list[str]
     replace_term_partitions(spark, build.course_descriptions, path, active, gone)
     descriptions = _read_back(spark, path, build.course_descriptions, active)
     build.use(enrollment=enrollment, course_descriptions=descriptions)
-    # The five tables below share the keyed rows, the sections and the day
-    # groups: keep them for the job so the enrollment is shuffled once, not
-    # once per table written.  They are recomputed from the written
-    # enrollment table if an executor holding them is lost.
-    held = []
-    for step in ("keyed_enrollment", "sections_with_rows", "day_groups"):
-        held.append(getattr(build, step).persist(StorageLevel.MEMORY_AND_DISK))
-        build.use(**{step: held[-1]})
-    try:
-        for name, df in _table_frames(build).items():
-            replace_term_partitions(spark, df, _join(out_dir, "tables", name), active, gone)
-    finally:
-        for frame in held:
-            frame.unpersist()
-        build.release()
+    # The five tables below share the sections and the day groups: stage
+    # both, so they are built once and outlive a lost executor.
+    for step in ("sections_with_rows", "day_groups"):
+        build.use(**{step: build._keep(getattr(build, step))})
+    for name, df in _table_frames(build).items():
+        replace_term_partitions(spark, df, _join(out_dir, "tables", name), active, gone)
+    build.release()
     counts = _counts(spark, out_dir, TABLES, wanted)
     return spark.createDataFrame(counts.collect(), counts.schema)  # one row per table and term
 
@@ -296,5 +308,5 @@ def export_catalog_partitioned(build: CatalogBuild, out_dir: str) -> DataFrame:
     write_term_partitions(catalog, _join(out_dir, "catalog_parquet"))
     terms = _active_ids(build)
     back = read_table(spark, _join(out_dir, "catalog_jsonl"), "course string, term_id string", fmt="json")
-    return (back.filter(F.col("term_id").isin(terms))
-            .select("term_id", F.col("course").alias("course_json")))
+    return build._keep(back.filter(F.col("term_id").isin(terms))
+                       .select("term_id", F.col("course").alias("course_json")))

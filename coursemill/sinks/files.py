@@ -2,14 +2,14 @@
 
 Spark writes folders of part files; published outputs here are single files
 with fixed names (``terms.json``, ``catalog_<term>.json``, ``<term>.csv``).
-Every file's lines are built on the executors, written once into a fresh
-staging folder (one task per file, lines sorted within it), and each part
-file is then moved to its final name with an atomic rename that replaces a
-previous copy.  A stopped run leaves at most its own staging folder behind
-and never a partial published file; a rerun publishes complete copies.
-Only the staging folder created by the run is removed afterwards.
-
-Nothing passes through the driver but file names and listings.
+The lines of all files are dealt to tasks by ranges of their order, so a
+large file is sorted and written by many tasks.  Its finished parts are then
+joined in order: by the file system itself where it can (HDFS), else by
+copying them in small pieces.  Each whole file is moved to its final name
+with an atomic rename that replaces a previous copy.  A stopped run leaves at
+most its own staging folder behind and never a partial published file; a
+rerun publishes complete copies.  Only the staging folder created by the run
+is removed afterwards.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -56,72 +57,99 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     _fs(spark, path).delete(_path(spark, path), True)
 
 
-def _part_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Map each partition value under ``folder`` (``name=value``) to its data file."""
+def _partition_folders(spark: SparkSession, folder: str):
+    """Value and path of every partition folder (``name=value``) in a folder."""
+    for status in _fs(spark, folder).listStatus(_path(spark, folder)):
+        key, _, value = status.getPath().getName().partition("=")
+        if status.isDirectory() and key and value:
+            yield unquote(value), status.getPath()
+
+
+def remove_empty_partitions(spark: SparkSession, folder: str, values: list[str]) -> None:
+    """Remove the partition folders of ``values`` that hold no files; others are left as they are."""
     fs = _fs(spark, folder)
-    found: dict[str, str] = {}
-    for status in fs.listStatus(_path(spark, folder)):
-        if not status.isDirectory():
-            continue
-        part_dir = status.getPath()
-        key, _, value = part_dir.getName().partition("=")
-        if not key:
-            continue
-        for f in fs.listStatus(part_dir):
-            name = f.getPath().getName()
-            if f.isFile() and name.startswith("part-"):
-                found[unquote(value)] = f.getPath().toString()
-    return found
-
-
-def publish_text_files(lines: DataFrame, out_dir: str, name_col: str, order: list[Column | str],
+    for value, path in _partition_folders(spark, folder):
+        if value in values and not fs.listStatus(path):
+            fs.delete(path, False)
+
+
+def _part_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Map each partition value under ``folder`` (``name=value``) to its data files in the order of their tasks."""
+    fs = _fs(spark, folder)
+    return {value: sorted(f.getPath().toString() for f in fs.listStatus(path) if f.getPath().getName().startswith("part-"))
+            for value, path in _partition_folders(spark, folder)}
+
+
+def _joined(spark: SparkSession, parts: list[str]) -> str:
+    """Join finished part files in order and return the path of the whole file."""
+    if len(parts) == 1:
+        return parts[0]
+    jvm, conf = _hadoop(spark)
+    fs = _fs(spark, parts[0])
+    try:
+        rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+        for i, part in enumerate(parts[1:]):
+            rest[i] = _path(spark, part)
+        fs.concat(_path(spark, parts[0]), rest)
+        return parts[0]
+    except UnsupportedOperationException:
+        whole = parts[0] + ".joined"
+    out = fs.create(_path(spark, whole))
+    try:
+        for part in parts:
+            source = fs.open(_path(spark, part))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    return whole
+
+
+def publish_text_files(lines: DataFrame, out_dir: str, name_col: str, order: list[str],
                        text_col: str) -> list[str]:
     """Write one text file per distinct ``name_col`` into ``out_dir``.
 
     ``lines`` holds one row per output line; ``order`` sorts the lines of a
-    file.  Each file is produced by exactly one task.  Returns the names of
-    the files published.
+    file.  Nothing is published before all files are complete.  Returns the
+    names of the files published.
     """
     spark = lines.sparkSession
     make_dirs(spark, out_dir)
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     try:
         (lines.select(F.col(name_col).alias("__file"), *order, F.col(text_col).alias("value"))
-         .repartition("__file")
+         .repartitionByRange("__file", *order)
          .sortWithinPartitions("__file", *order)
          .select("__file", "value")
          .write.partitionBy("__file").text(staging))
-        published = []
-        for name, part in sorted(_part_files(spark, staging).items()):
+        whole = {name: _joined(spark, parts) for name, parts in sorted(_part_files(spark, staging).items())}
+        for name, part in whole.items():
             replace_file(spark, part, f"{out_dir.rstrip('/')}/{name}")
-            published.append(name)
-        return published
+        return list(whole)
     finally:
         remove_own_folder(spark, staging)
 
 
 def json_array_lines(elements: DataFrame, files: DataFrame, order: list[str]) -> DataFrame:
-    """Lines of JSON array files: ``[``, the elements comma-separated, ``]``.
+    """Lines of JSON array files: ``[``, the elements separated by commas, ``]``.
 
     ``elements`` has ``file_name``, ``element`` (JSON text) and the ``order``
-    columns; ``files`` lists every file to write (one ``file_name`` per row),
-    so a file without elements still becomes ``[`` ``]``.  The numbering
-    window is partitioned by file: one file is one task by design.
+    columns, which tell all elements of a file apart; it is read twice.
+    ``files`` lists every file to write (one ``file_name`` per row, a few per
+    term), so a file without elements still becomes ``[`` ``]``.
     """
-    numbered = elements.withColumn(
-        "__n", F.row_number().over(Window.partitionBy("file_name").orderBy(*order)))
-    body = numbered.select("file_name", F.lit(1).alias("__part"), F.col("__n").cast("long").alias("__n"),
-                           F.when(F.col("__n") == 1, F.col("element"))
-                           .otherwise(F.concat(F.lit(","), F.col("element"))).alias("value"))
+    key = F.struct(*order)
+    first = elements.groupBy("file_name").agg(F.min(key).alias("__first"))
+    comma = F.when(key == F.col("__first"), "").otherwise(",")
+    body = elements.join(F.broadcast(first), "file_name").select(
+        "file_name", F.lit(1).alias("__part"), *order, F.concat(comma, "element").alias("value"))
     names = files.select("file_name").distinct()
-    opening = names.select("file_name", F.lit(0).alias("__part"), F.lit(0).cast("long").alias("__n"),
-                           F.lit("[").alias("value"))
-    closing = names.select("file_name", F.lit(2).alias("__part"), F.lit(0).cast("long").alias("__n"),
-                           F.lit("]").alias("value"))
-    return opening.unionByName(body).unionByName(closing)
+    edge = lambda part, text: names.select("file_name", F.lit(part).alias("__part"), F.lit(text).alias("value"))
+    return (body.unionByName(edge(0, "["), allowMissingColumns=True).unionByName(edge(2, "]"), allowMissingColumns=True))
 
 
 def publish_json_arrays(elements: DataFrame, files: DataFrame, out_dir: str, order: list[str]) -> list[str]:
     """Publish one JSON array file per file name (see ``json_array_lines``)."""
-    lines = json_array_lines(elements, files, order)
-    return publish_text_files(lines, out_dir, "file_name", ["__part", "__n"], "value")
+    return publish_text_files(json_array_lines(elements, files, order), out_dir, "file_name", ["__part", *order], "value")

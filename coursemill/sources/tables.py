@@ -5,7 +5,9 @@ Every input is a Parquet table under one base folder:
 * ``portal_pages``     -- navigation pages (term list, subject lists,
                           enrollment landing pages), one row per fetch;
 * ``course_pages``     -- course-listing pages, one row per fetch;
-* ``enrollment_lines`` -- raw enrollment feed files, one row per text line.
+* ``enrollment_lines`` -- raw enrollment feed files, one row per text line;
+* ``earlier_feed_lines`` -- the same files one good download earlier;
+* ``feed_fetches``     -- the download log of the feed files.
 
 Readers select only the columns a step needs, so the Parquet scan prunes the
 rest (the ``html`` column in particular is only read where pages are parsed).
@@ -39,3 +41,11 @@ def course_pages(spark: SparkSession, base_dir: str, columns=FETCH_COLUMNS) -> D
 
 def enrollment_lines(spark: SparkSession, base_dir: str, columns=LINE_COLUMNS) -> DataFrame:
     return read_table(spark, base_dir, "enrollment_lines", columns)
+
+
+def earlier_feed_lines(spark: SparkSession, base_dir: str, columns=LINE_COLUMNS) -> DataFrame:
+    return read_table(spark, base_dir, "earlier_feed_lines", columns)
+
+
+def feed_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "feed_fetches", ("fetch_id", "url", "fetched_at", "http_status"))

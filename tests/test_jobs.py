@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coursemill.plans import jobs
 from coursemill.plans.build import CatalogBuild
+from coursemill.sinks.files import publish_json_arrays
 
 
 def _out():
@@ -93,3 +94,18 @@ def test_partitioned_catalog_round_trip(spark, small_dir):
     got = sorted((r.term_id, json.dumps(json.loads(r.course_json), sort_keys=True)) for r in back.collect())
     want = sorted((r.term_id, json.dumps(json.loads(r.course_json), sort_keys=True)) for r in b.catalog.collect())
     assert got == want
+
+
+def test_large_files_are_written_in_parts_and_joined_in_order(spark):
+    out = _out()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        elements = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("n")).select(
+            F.when(F.col("n") < 4990, "large.json").otherwise("small.json").alias("file_name"), "n", F.to_json(F.struct("n")).alias("element"))
+        names = spark.createDataFrame([("large.json",), ("small.json",), ("empty.json",)], "file_name string")
+        assert publish_json_arrays(elements, names, out, ["n"]) == ["empty.json", "large.json", "small.json"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    read = lambda name: [e["n"] for e in json.load(open(os.path.join(out, name)))]
+    assert read("large.json") == list(range(4990)) and read("small.json") == list(range(4990, 5000)) and read("empty.json") == []
+    assert not [n for n in os.listdir(out) if n.startswith("_staging")]

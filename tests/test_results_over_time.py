@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -15,8 +16,9 @@ from coursemill.plans import queries
 
 @pytest.fixture
 def changing(small_dir):
-    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables")
-    shutil.copytree(small_dir, folder, copy_function=shutil.copyfile)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(small_dir):  # file by file, as the tables may lie in a read-only folder
+        shutil.copyfile(os.path.join(small_dir, name), os.path.join(folder, name))
     return folder
 
 
@@ -32,14 +34,31 @@ def test_new_feed_lines_show_in_the_same_session(spark, changing):
     assert sum(n for (name, _), n in report.items() if name == "course") == after
 
 
-def test_results_stay_readable_after_later_jobs(spark, small_dir):
-    names = ["ingest_enrollment", "ingest_course_descriptions", "export_terms_json", "refresh_catalog_terms"]
-    early = [getattr(queries, n)(spark, small_dir) for n in names for _ in range(2)]
-    rows = [f.count() for f in early]
-    assert rows[::2] == rows[1::2] and all(rows)
+WRITING = ["ingest_enrollment", "ingest_course_descriptions", "export_terms_json", "export_subjects_json", "export_catalog_json",
+           "export_catalog_partitioned", "export_repaired_csv", "publish_catalog", "build_catalog_tables", "refresh_catalog_terms"]
+
+
+@pytest.mark.parametrize("name", WRITING)
+def test_second_call_replaces_the_output_and_keeps_the_first_result(spark, small_dir, name):
+    folder = queries.output_dir(spark, small_dir, name).removeprefix("file:")
+    data_files = lambda: sorted(re.sub(r"-[0-9a-f]{8}-[0-9a-f-]+", "", os.path.relpath(os.path.join(d, f), folder))
+                                for d, _, names in os.walk(folder) for f in names if not f.startswith((".", "_")))
+    first = getattr(queries, name)(spark, small_dir)
+    written = data_files()
+    second = getattr(queries, name)(spark, small_dir)
+    assert data_files() == written and written
+    assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_partitions_of_inactive_terms_are_removed(spark, small_dir):
+    folder = queries.output_dir(spark, small_dir, "refresh_catalog_terms").removeprefix("file:")
+    counts = queries.refresh_catalog_terms(spark, small_dir).collect()
+    present = {r.term_id for r in counts if r.table_name == "enrollment" and r.rows}
+    assert {n for n in os.listdir(f"{folder}/tables/enrollment") if n.startswith("term_id")} == {f"term_id={t}" for t in present}
+    assert len({r.term_id for r in counts}) > len(present)
+
+
 def test_latest_term_page_counts_even_when_empty(spark):
     # made-up elements of two term pages, the later one without options
     rows = [(1, 1, 5, "select", "term_input_id", None, "", []), (1, 1, 6, "option", None, "202601", "Spring", [5]),
