@@ -20,7 +20,7 @@ def word_blocks(docs: DataFrame, groups) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``counted`` (whether its words enter the counts).  ``groups``
     is a function that gives each word of a slice a group number.  One row per block: its documents'
-    ids and word numbers per document, and per distinct word its hash, count and group.
+    ids, word numbers per document and whether it is counted, and per distinct word its hash, count and group.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,15 +39,15 @@ def word_blocks(docs: DataFrame, groups) -> DataFrame:
                 ids = rows.column("doc_id").to_numpy()
                 block = mixed(ids.astype(np.uint64) + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([int(block)]), _list(ids), _list(sizes.astype(np.int64)), pa.array([which.astype(np.uint32).tobytes()], pa.binary()),
+                    pa.array([int(block)]), _list(ids), _list(sizes.astype(np.int64)), _list(rows.column("counted")), pa.array([which.astype(np.uint32).tobytes()], pa.binary()),
                     _list(distinct.view(np.int64)), _list(counts.astype(np.int32)), _list(np.concatenate(kinds)[first].astype(np.int32))],
-                    ["block", "doc_ids", "sizes", "numbers", "words", "counts", "kinds"])
+                    ["block", "doc_ids", "sizes", "counted", "numbers", "words", "counts", "kinds"])
 
     return docs.select("doc_id", "text", "counted").mapInArrow(build, (
-        "block long, doc_ids array<long>, sizes array<long>, numbers binary, words array<long>, counts array<int>, kinds array<int>"))
+        "block long, doc_ids array<long>, sizes array<long>, counted array<boolean>, numbers binary, words array<long>, counts array<int>, kinds array<int>"))
 
 
-def _list(values: np.ndarray) -> pa.Array:
+def _list(values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
