@@ -9,7 +9,8 @@ the threshold; groups are the connected components of these links.
    of two sets with a similarity of 0.8, each is in both with a chance of 0.8, so a pair at the threshold
    shares fewer than ``SHARED`` of them with a chance of 3e-7, and a closer pair with less.
    Classes whose signatures share that many are gathered into families; they meet through bands, each
-   made of two min-hashes of the signature.  A pair missed here can still meet through its family.
+   made of two min-hashes of the signature.  A pair at the threshold agrees in no band with a chance of
+   1e-10, even if one set holds the other; a pair missed here can still meet through its family.
 3. Within a family, whole sets are stored in a prefix tree and searched with exact counts: texts
    with a common beginning share the overlap counted so far, and a subtree is left as soon as the
    entries that remain cannot reach the threshold.
@@ -28,13 +29,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.llm.components import connected
+from coursemill.llm.hot_keys import joined_by_key
 from coursemill.llm.prefix_tree import linked_groups
 from coursemill.llm.staging import staged
 from coursemill.llm.words import mixed, shingle_sets, text_slices, words_of
 
 SIGNATURE = 64
 SHARED = 34  # of 64, and as large a part of shorter signatures
-BANDS = 16
+BANDS = 40
 CROWD = 1000
 BLOCK_CHARS = 4_000_000
 _rng = np.random.default_rng(5)
@@ -53,9 +55,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = staged(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, key binary, signature binary, bands array<long>"), "sets")
-    classes = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("class_id"))
+    classes = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
     first = F.col("doc_id") == F.col("class_id")
-    members = staged(sets.filter("n_shingles > 0").join(classes, "key")
+    members = staged(joined_by_key(sets.filter("n_shingles > 0"), staged(classes, "keys"), "key", "copies")
                      .select("doc_id", "n_shingles", "class_id", *[F.when(first, F.col(c)).alias(c) for c in ("signature", "bands")]), "classes")
     routes = members.filter(first).select("doc_id", "signature", "bands")
     families = staged(connected(_family_links(routes)), "families")
