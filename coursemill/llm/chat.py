@@ -81,12 +81,12 @@ MAPPINGS = _mappings()
 
 
 def canonical_turns(record: object) -> list[tuple[str, str]] | None:
-    """Role and text of each turn; None if no mapping fits the record's schema.  Null counts as empty."""
+    """Role and text of each turn; None if no mapping fits the record's schema.  A null or missing field counts as empty."""
     layout = MAPPINGS.get(fingerprint(field_paths(record)))
     if layout is None:
         return None
     if isinstance(layout, TurnList):
-        turns = [(t[layout.role] or "", t[layout.text] or "") for t in record[layout.turns]]
+        turns = [(t.get(layout.role) or "", t.get(layout.text) or "") for t in record[layout.turns]]
     else:
         turns = [(role, record[f] or "") for f, role in layout.spoken if record[f] or f not in layout.optional]
     return [(ROLES.get(str(role), str(role)), str(text)) for role, text in turns]
@@ -133,7 +133,7 @@ def formatted_chats(records: DataFrame, record_col: str = "record") -> DataFrame
     """Replace the JSON column by ``formatted`` and ``loss_spans`` (``start`` and ``end`` in code points).
 
     The spans cover the assistant's texts, which a model learns to write.  Null records, text that is not
-    JSON and records of an unknown schema get null in both.  Other columns stay.
+    JSON and records of an unknown schema get null in both.  Other columns stay; those named like the new ones are replaced.
     """
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -145,7 +145,7 @@ def formatted_chats(records: DataFrame, record_col: str = "record") -> DataFrame
                  pa.array([s and [{"start": a, "end": b} for a, b in s] if s is not None else None for _, s in found], spans)],
                 [*batch.schema.names[:-1], "formatted", "loss_spans"])
 
-    kept = [f for f in records.schema.fields if f.name != record_col]
+    kept = [f for f in records.schema.fields if f.name not in (record_col, "formatted", "loss_spans")]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "formatted string, loss_spans array<struct<start:long,end:long>>"])
     return records.select(*[F.col(f"`{f.name}`") for f in kept], F.col(record_col).alias("_record")).mapInArrow(form, schema)
 
@@ -162,16 +162,17 @@ def chat_digests(chats: DataFrame) -> DataFrame:
     """Read formatted chats back: number and digest of turns, size and digest of what the mask covers.
 
     Replaces ``formatted`` and ``loss_spans`` by ``n_turns, turns_sha256, loss_chars, loss_sha256`` and
-    ``formatted_chars``; all are null where the chat is null.
+    ``formatted_chars``; all are null where the chat is null.  Columns that have these names already are replaced.
     """
+    added = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [_digests(*x) for x in zip(batch.column("formatted").to_pylist(), batch.column("loss_spans").to_pylist())]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], [
-                *batch.schema.names[:-2], "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], [*batch.schema.names[:-2], *added])
 
-    kept = [f for f in chats.schema.fields if f.name not in ("formatted", "loss_spans")]
+    kept = [f for f in chats.schema.fields if f.name not in ("formatted", "loss_spans", *added)]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
                         "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"])
     return chats.select(*[F.col(f"`{f.name}`") for f in kept], "formatted", "loss_spans").mapInArrow(digest, schema)

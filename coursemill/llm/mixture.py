@@ -68,14 +68,26 @@ def mixture_plan(rows: DataFrame, weigh, portion: float, most: float = 2.0, leas
 def with_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``repeats``, how often a mix takes the row, by ``mixture_plan``.
 
-    Rows are neither sorted nor shuffled.  The same ids, plan and seed always give the same mix.  Rows of
-    a source that the plan does not know get null.  Columns of these names must not be there before.
+    The plan has one row per source and is broadcast, so rows are neither sorted nor shuffled.  The same ids, plan and
+    seed always give the same mix.  Rows of a source that the plan does not know get null.  Columns of these
+    names are replaced.
     """
-    plan = plan.select([F.col(c).alias(f"_{c}") for c in plan.columns])
-    repeats = F.col("_full") + (_place(F.col("_seed")) < F.col("_cut")).cast("long")
-    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select(*[F.col(f"`{c}`") for c in rows.columns], F.col("_source_size").alias("source_size"),
-                    F.col("_target").alias("target"), repeats.alias("repeats")))
+    added = ("source_size", "target", "repeats")
+    return _planned(rows, plan).select(*[f"row.`{c}`" for c in rows.columns if c.lower() not in added], *added)
+
+
+def repeated_rows(rows: DataFrame, plan: DataFrame, least: int = 0) -> DataFrame:
+    """Every row as often as a mix takes it, at least ``least`` times, with the columns it had."""
+    times = F.greatest(F.coalesce("repeats", F.lit(0)), F.lit(least))
+    return _planned(rows, plan).filter(times > 0).withColumn("n", F.explode(F.sequence(F.lit(1), times))).select("row.*")
+
+
+def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each whole row as ``row``, beside what the plan says about it."""
+    packed = rows.select(F.struct("*").alias("row"), F.col("source").alias("own"), "doc_id")
+    repeats = F.col("full") + (_place(F.col("seed")) < F.col("cut")).cast("long")
+    return (packed.join(F.broadcast(plan), F.col("own").eqNullSafe(F.col("source")), "left")
+            .select("row", "source_size", "target", repeats.alias("repeats")))
 
 
 def _place(seed) -> Column:
@@ -90,7 +102,7 @@ def _refined(placed: DataFrame, cut: dict, shift: int) -> dict:
     if not open_:
         return {}
     bounds = spark.createDataFrame(open_, "_source string, _low long, _left double")
-    inside = (placed.join(bounds, F.col("source").eqNullSafe(F.col("_source")))
+    inside = (placed.join(F.broadcast(bounds), F.col("source").eqNullSafe(F.col("_source")))
               .filter((F.col("place") >= F.col("_low")) & (F.col("place") < F.col("_low") + wide)))
     bucket = (F.shiftright(F.col("place") - F.col("_low"), shift)).alias("bucket")
     sums = inside.groupBy("_source", "_low", "_left", bucket).agg(F.sum("size").alias("size"))

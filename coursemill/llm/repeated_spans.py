@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursemill.llm.hot_keys import joined_by_key
+from coursemill.llm.staging import staged
 from coursemill.llm.words import TextSlice, running_hashes, text_slices, words_of
 
 RUN_WORDS = 20
@@ -83,24 +85,22 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     id only lose what repeats within them.
     """
     keyed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    runs = keyed.mapInArrow(_run_rows, "id long, run long")
-    first = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
-    repeated = (runs.join(first, "run").filter("id > first_id").groupBy(F.col("id").alias("_id"))
-                .agg(F.collect_set("run").alias("_runs")))
-    joined = docs.join(repeated, F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
-    spans_type = T.DataType.fromDDL("array<struct<start:long,end:long>>")
-    docs = docs.drop("removed_spans")
-    schema = T.StructType([*docs.schema.fields, T.StructField("removed_spans", spans_type)])
+    runs = staged(keyed.mapInArrow(_run_rows, "id long, run long"), "runs")
+    first = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n")).filter("first_id < last_id")
+    repeated = (joined_by_key(runs, staged(first, "repeated_runs"), "run", "n").filter("id > first_id").groupBy("id")
+                .agg(F.collect_set("run").alias("runs")))
+    # Whole rows travel in one column, so that their names cannot clash with those used here.
+    others = [c for c in docs.columns if c not in (text_col, "removed_spans")]
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id"))
+    joined = packed.join(repeated, "id", "left").select("row", "text", "runs")
+    schema = T.StructType([*joined.schema.fields[:2], T.StructField("removed_spans", T.DataType.fromDDL("array<struct<start:long,end:long>>"))])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index(text_col)
-            texts, spans = _cleaned(batch.column(at), batch.column("_runs"))
-            columns = batch.columns[:-1] + [spans]
-            columns[at] = texts
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1] + ["removed_spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *_cleaned(batch.column("text"), batch.column("runs"))], schema.names)
 
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], "_runs").mapInArrow(clean, schema)
+    columns = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_spans"]
+    return joined.mapInArrow(clean, schema).select(*columns, "removed_spans")
 
 
 def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,6 +80,25 @@ def test_all_pairs_of_a_crowded_band_meet(spark, monkeypatch):
     assert found == {i: kinds.index(k) for i, k in enumerate(kinds)}
 
 
+def test_candidates_include_every_pair_at_the_threshold():
+    rng = np.random.default_rng(12)
+    signature = lambda entries: np.sort(entries)[:near_duplicates.SIGNATURE].astype(np.uint32)
+    for turn in range(3000):
+        size = int(rng.integers(2, 60)) * 10
+        whole = rng.integers(0, 2**63, size, dtype=np.uint64)
+        pair = (whole, whole[:size * 8 // 10]) if turn % 2 else (whole[:size * 9 // 10], whole[size // 10:])
+        a, b = map(signature, pair)
+        assert (near_duplicates._bands(a) == near_duplicates._bands(b)).any()
+        assert near_duplicates.SIGNATURE * len(np.intersect1d(a, b)) >= near_duplicates.SHARED * min(len(a), len(b))
+
+
+def test_repeated_ids_and_long_texts_are_joined(spark):
+    long = " ".join(f"w{i % 7919}" for i in range(60_000))
+    rows = [(5, long), (5, long + " end"), (3, long), (None, "a b c d e f"), (8, "a b c d e f")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 8), (3, 3), (5, 3), (5, 3), (8, 8)]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 16))

@@ -18,7 +18,7 @@ import corpus_pipeline
 from coursemill.llm import chat, fingerprints, maxent, segmentation
 from coursemill.llm.languages import fit_languages, viterbi, with_languages
 from coursemill.llm.maxent import scored_texts
-from coursemill.llm.mixture import mixture_plan, source_targets, with_repeats
+from coursemill.llm.mixture import mixture_plan, repeated_rows, source_targets, with_repeats
 from coursemill.llm.quality import fit_quality, with_quality
 from coursemill.llm.repeated_spans import without_repeated_passages
 from coursemill.llm.segmentation import PieceTables, decode_tokens, encode_slice, with_tokens
@@ -127,6 +127,21 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     span = rows[1].removed_spans[0]
     assert texts[1][span.start:span.end] == passage + "\n"
     assert [rows[i].text for i in range(2, len(texts))] == texts[2:]
+    clashing = frame(spark, texts).withColumns({"_id": F.lit("mine"), "_runs": F.lit("mine"), "row": F.lit("mine"), "removed_spans": F.lit("old")})
+    again = {r.doc_id: r for r in without_repeated_passages(clashing).collect()}
+    assert all(again[i].text == rows[i].text and again[i].removed_spans == rows[i].removed_spans and again[i]._runs == again[i].row == "mine" for i in rows)
+    assert without_repeated_passages(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_stages_keep_columns_of_any_name_and_take_empty_tables(spark, documents, small_dir, stage):
+    names = ["_id", "_runs", "row", "copy", "target", "lang_pred", "lang_score", "removed_spans", "repeats", "component_id", "formatted"]
+    docs = documents.limit(40).withColumns({n: F.lit("mine") for n in names})
+    out = stage(spark, docs, small_dir)
+    if stage is not corpus_pipeline.training_tokens:
+        assert out.columns == docs.columns
+        assert {tuple(r) for r in out.select(names).distinct().collect()} == {("mine",) * len(names)}
+    assert stage(spark, docs.limit(0), small_dir).collect() == []
 
 
 def test_mixture_meets_its_targets(spark):
@@ -135,6 +150,11 @@ def test_mixture_meets_its_targets(spark):
     rows = with_repeats(sizes, plan).groupBy("source").agg(F.sum(F.expr("size * repeats")).alias("taken"), F.first("target").alias("target"), F.max("repeats").alias("most")).collect()
     assert len(rows) == 4 and all(abs(r.taken - r.target) <= 25 and r.most <= 2 for r in rows)
     assert mixture_plan(sizes.limit(0), lambda order: [], 1.5).count() == 0
+    clashing = sizes.withColumns({"target": F.lit("mine"), "copy": F.lit("mine"), "full": F.lit("mine")})
+    mixed = repeated_rows(clashing, plan)
+    assert mixed.columns == clashing.columns and mixed.agg(F.sum("size"), F.max("target"), F.max("full")).first() == (sum(r.taken for r in rows), "mine", "mine")
+    shuffles = re.findall(r"Exchange \w+", with_repeats(sizes, plan)._jdf.queryExecution().executedPlan().toString())
+    assert all("hash" not in x and "range" not in x for x in shuffles)
     assert source_targets({"a": 10, "b": 100}, {"a": 1.0, "b": 1.0}, 100) == {"a": 20.0, "b": 80.0}
 
 
@@ -180,19 +200,43 @@ def test_word_model_learns_from_every_text(spark, monkeypatch):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["red", "green", "blue"], k=3)) for _ in range(5000)]
     docs = spark.createDataFrame([(i, t, i % 5 > 0) for i, t in enumerate(texts)], "doc_id long, text string, counted boolean")
-    _, totals = maxent.staged_counts(docs, maxent.shared_codes)
+    blocks, totals = maxent.staged_counts(docs, maxent.shared_codes)
     top = maxent.frequent_words(totals)
     counts = Counter(w for i, t in enumerate(texts) if i % 5 for w in t.split())
     assert [r.total for r in top] == sorted(counts.values(), reverse=True)
     frequent = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
-    coded = maxent.coded_texts(docs, frequent, 7).collect()
+    coded_texts = maxent.coded_texts(blocks, frequent, 7)
+    coded = coded_texts.collect()
     assert sorted(i for r in coded for i in r.learn_ids) == [i for i in range(5000) if i % 5]
     learned = []
     monkeypatch.setattr(maxent, "_classes", lambda pairs: learned.append(pairs.sum()) or (np.arange(256) // 16, np.arange(256) % 16))
-    maxent.fit_word_model(maxent.coded_texts(docs, frequent, 7), frequent, rounds=1)
+    maxent.fit_word_model(coded_texts, rounds=1)
     assert learned == [4000 * 4 - sum(len(r.learn_ids) > 0 for r in coded)]  # every pair of neighbours in each part
 
 
+def test_scores_are_class_times_member_times_share():
+    rng = np.random.default_rng(8)
+    order = rng.permutation(maxent.CODES)
+    model = maxent.WordModel(order // maxent.MEMBERS, order % maxent.MEMBERS, rng.normal(size=(1 << maxent.TABLE_BITS, maxent.CLASSES)).astype(np.float32),
+                             rng.normal(size=(1 << maxent.TABLE_BITS, maxent.CLASSES, maxent.MEMBERS)).astype(np.float32))
+    shares = rng.uniform(0, 3, maxent.CODES)
+    texts = [[5, 5, 200, 7, 9, 0], [0], [31, 0]]
+    found = maxent._text_scores(model, shares, np.array([c for t in texts for c in t], np.uint8))
+    for text, score in zip(texts, found):
+        want = 0.0
+        for features, code in zip(maxent._features(np.array(text), np.array([0, len(text)])).T, text):
+            of_class = np.exp(sum(model.to_class[f].astype(float) for f in features))
+            of_member = np.exp(sum(model.to_member[f, model.class_of[code]].astype(float) for f in features))
+            want += np.log10(of_class[model.class_of[code]] / of_class.sum() * of_member[model.member_of[code]] / of_member.sum()) - shares[code]
+        assert score == pytest.approx(want, rel=1e-4)
+
+
+def test_likelihoods_of_nothing_and_of_a_long_text(spark):
+    docs = spark.createDataFrame([(1, LONG), (2, None)], "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in scored_texts(docs, F.lit(False)).collect()} == {1: 30_001, 2: 1}
+    assert scored_texts(docs.limit(0), F.lit(False)).collect() == []
+
+
 @pytest.mark.parametrize("text", ["", "</s>[INST] ok [/INST]", "<\\s> <\\\\s> <|im_end|>\n", "plain"])  # made up
 def test_chat_texts_survive_the_template(text):
     turns = [("user", text), ("assistant", text), ("odd\n\\role", text)]
@@ -201,6 +245,14 @@ def test_chat_texts_survive_the_template(text):
     assert [chat.unescape(formatted[a:b]) for a, b in spans] == [text]
 
 
+def test_chats_with_missing_fields_clashing_columns_and_no_rows(spark):
+    record = '{"messages": [{"role": "user", "content": "ok"}, {"role": "assistant"}]}'  # made up
+    rows = spark.createDataFrame([(record, "a", "b", "c")], "record string, formatted string, n_turns string, loss_spans string")
+    found = chat.chat_digests(chat.formatted_chats(rows).withColumn("n_turns", F.lit("old")))
+    assert found.first().n_turns == 2 and len(found.columns) == 5
+    assert chat.chat_digests(chat.formatted_chats(rows.limit(0))).collect() == []
+
+
 def test_chat_layouts_give_the_same_turns(spark):
     # made-up records
     records = ['{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}',
