@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.llm.languages import UNKNOWN, fit_languages, with_languages
-from coursemill.llm.mixture import mixture_plan, sized_documents, with_repeats
+from coursemill.llm.mixture import mixture_plan, repeated_rows, sized_documents
 from coursemill.llm.near_duplicates import near_duplicate_groups
 from coursemill.llm.queries import cycled_weights, table, tokenizer_model
 from coursemill.llm.repeated_spans import without_repeated_passages
@@ -27,8 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     model = fit_languages(docs)
     if not model.languages:  # no document has a label to learn from
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    labelled = with_languages(docs, model)
-    return labelled.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    labelled = with_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    return labelled.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def first_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; a document keeps the rest of its text."""
-    return without_repeated_passages(docs).select(docs.columns)
+    kept = without_repeated_passages(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text"))
+    return kept.select(*["text" if c == "text" else f"row.`{c}`" for c in docs.columns])
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat documents of sources with larger weights; every document stays at least once."""
     plan = mixture_plan(sized_documents(docs), cycled_weights, portion=1.5, least=1.0)
-    mixed = with_repeats(docs, plan)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(F.col("repeats"), F.lit(1))))).select(docs.columns)
+    return repeated_rows(docs, plan, least=1)
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
