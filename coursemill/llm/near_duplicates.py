@@ -10,7 +10,7 @@ the threshold; groups are the connected components of these links.
    shares fewer than ``SHARED`` of them with a chance of 3e-7, and a closer pair with less.
    Classes whose signatures share that many are gathered into families; they meet through bands, each
    made of two min-hashes of the signature.  A pair at the threshold agrees in no band with a chance of
-   1e-10, even if one set holds the other; a pair missed here can still meet through its family.
+   3e-7, even if one set holds the other; a pair missed here can still meet through its family.
 3. Within a family, whole sets are stored in a prefix tree and searched with exact counts: texts
    with a common beginning share the overlap counted so far, and a subtree is left as soon as the
    entries that remain cannot reach the threshold.
@@ -36,7 +36,7 @@ from coursemill.llm.words import mixed, shingle_sets, text_slices, words_of
 
 SIGNATURE = 64
 SHARED = 34  # of 64, and as large a part of shorter signatures
-BANDS = 40
+BANDS = 24
 CROWD = 1000
 BLOCK_CHARS = 4_000_000
 _rng = np.random.default_rng(5)
