@@ -22,13 +22,21 @@ from coursemill.llm.segmentation import with_tokens
 from coursemill.llm.staging import staged
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The id and text, and all columns but the text in one, so that a stage can add columns of any name."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*["text" if c == "text" else f"row.`{c}`" for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null texts and texts without a letter."""
     model = fit_languages(docs)
     if not model.languages:  # no document has a label to learn from
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    labelled = with_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    return labelled.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return unpacked(with_languages(packed(docs), model).filter(F.col("lang_pred") != UNKNOWN), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,8 +47,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def first_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; a document keeps the rest of its text."""
-    kept = without_repeated_passages(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text"))
-    return kept.select(*["text" if c == "text" else f"row.`{c}`" for c in docs.columns])
+    return unpacked(without_repeated_passages(packed(docs)), docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
