@@ -80,7 +80,7 @@ def parse_title(c: Column | str) -> Column:
 
 def term_label(c: Column | str) -> Column:
     """Term label of an enrollment heading: drop the leading phrase, then trim."""
-    prefix = r"\A" + ENROLLMENT_HEADING_PHRASE.replace(" ", r"\x20") + r"\x20"
+    prefix = rf"\A{ENROLLMENT_HEADING_PHRASE} "
     return unicode_trim(F.regexp_replace(col_(c), prefix, ""))
 
 

@@ -157,9 +157,10 @@ def subjects(portal_els: DataFrame, active: DataFrame) -> DataFrame:
     candidates = (portal_els.filter(F.col("one_subj") == "")
                   .join(F.broadcast(term_ids), "term_in", "left_semi"))
     options = _options_in_container(candidates, SUBJECT_SELECT_ID, ["page_id", "fetched_at", "term_in"])
-    newest = Window.partitionBy("term_in")
-    chosen = (options.withColumn("best", F.max(F.struct("fetched_at", "page_id")).over(newest))
-              .filter(F.col("best.page_id") == F.col("page_id")))
+    # One row per active term; an empty selector on the latest page means no subjects.
+    latest = (candidates.filter(F.col("elem_id") == SUBJECT_SELECT_ID).groupBy("term_in")
+              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
+    chosen = options.join(F.broadcast(latest), ["term_in", "page_id"])
     order = Window.partitionBy("term_in").orderBy("option_pos")
     return chosen.select(F.col("term_in").alias("term_id"),
                          F.row_number().over(order).cast("int").alias("pos"), "id", "label")

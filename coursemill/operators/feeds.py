@@ -278,9 +278,8 @@ def text_fields(lines: DataFrame, active: DataFrame) -> DataFrame:
             .select("term_id", "url", "line_no", *COLUMN_NAMES))
 
 
-def enrollment_inferred(lines: DataFrame, active: DataFrame) -> DataFrame:
-    """Load the active feeds with column types detected from the data."""
-    texts = text_fields(lines, active)
+def enrollment_inferred(texts: DataFrame) -> DataFrame:
+    """The rows of ``text_fields`` with column types detected from the data."""
     types = infer_column_types(texts)
     cols = []
     for name in COLUMN_NAMES:

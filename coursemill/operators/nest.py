@@ -32,13 +32,6 @@ SECTION_TYPE = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("crn", T.LongType()),
     T.StructField("sec", T.StringType()), T.StructField("days", T.ArrayType(DAY_TYPE)),
 ])
-DOCUMENT_TYPE = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("subject", T.StringType()),
-    T.StructField("number", T.StringType()), T.StructField("title", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("sections", T.ArrayType(SECTION_TYPE)),
-])
-
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -101,13 +94,12 @@ def sections_by_course(enriched: DataFrame, schedules: DataFrame) -> DataFrame:
                     .cast("long").alias("copies")))
 
 
-def catalog_meetings_flat(catalog_df: DataFrame) -> DataFrame:
+def catalog_meetings_flat(enriched: DataFrame, schedules: DataFrame) -> DataFrame:
     """One row per meeting block of every section and day of every document.
 
-    Documents are parsed back from ``course_json``; the placeholder section
-    (no days) yields no row.
+    The placeholder section (no days) yields no row.
     """
-    doc = catalog_df.select("term_id", F.from_json("course_json", DOCUMENT_TYPE).alias("c"))
+    doc = catalog_documents(enriched, schedules).select("term_id", F.col("course").alias("c"))
     sections = doc.select("term_id", F.col("c.id").alias("course_id"), F.col("c.subject").alias("subject"),
                           F.col("c.number").alias("number"), F.col("c.title").alias("title"),
                           F.col("c.description").alias("description"),

@@ -122,14 +122,14 @@ def enrollment_profile(enrollment_df: DataFrame, malformed: DataFrame, active: D
 
 
 def term_coverage(terms_df: DataFrame, active: DataFrame, subjects_df: DataFrame, missing: DataFrame,
-                  enrollment_df: DataFrame, catalog_df: DataFrame) -> DataFrame:
-    """Per listed term: active or not, and how much of its catalog was built."""
+                  enrollment_df: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per listed term: active or not, and how much of its catalog was built (``documents``: one row each)."""
     act = active.select(F.col("term_id").alias("id")).distinct().withColumn("active", F.lit(True))
     counts = [
         subjects_df.groupBy("term_id").agg(F.count(F.lit(1)).alias("subjects")),
         missing.groupBy("term_id").agg(F.count(F.lit(1)).alias("missing_listings")),
         enrollment_df.groupBy("term_id").agg(F.count(F.lit(1)).alias("enrollment_rows")),
-        catalog_df.groupBy("term_id").agg(F.count(F.lit(1)).alias("documents")),
+        documents.groupBy("term_id").agg(F.count(F.lit(1)).alias("documents")),
     ]
     out = terms_df.join(act, "id", "left")
     for c in counts:

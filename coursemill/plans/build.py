@@ -212,7 +212,8 @@ class CatalogBuild:
 
     @cached_property
     def enrollment_inferred(self) -> DataFrame:
-        return feeds.enrollment_inferred(self.lines, self.active_terms)
+        """The split fields are staged, as they are read for their types and again for their values."""
+        return feeds.enrollment_inferred(self._keep(feeds.text_fields(self.lines, self.active_terms)))
 
     @cached_property
     def duplicate_feed_lines(self) -> DataFrame:
@@ -288,7 +289,7 @@ class CatalogBuild:
 
     @cached_property
     def catalog_meetings_flat(self) -> DataFrame:
-        return nest.catalog_meetings_flat(self.catalog)
+        return nest.catalog_meetings_flat(self.course_enrich, self.section_schedules)
 
     # ------------------------------------------------------ schedules ----
     @cached_property
@@ -335,4 +336,4 @@ class CatalogBuild:
     @cached_property
     def term_coverage(self) -> DataFrame:
         return quality.term_coverage(self.terms, self.active_terms, self.subjects, self.missing_pages,
-                                     self.enrollment, self.catalog)
+                                     self.enrollment, nest.documents_keys(self.course_enrich))

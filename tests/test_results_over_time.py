@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from coursemill.operators.discovery import terms
+from coursemill.operators.discovery import subjects, terms
 from coursemill.plans import queries
 
 
@@ -66,3 +66,13 @@ def test_latest_term_page_counts_even_when_empty(spark):
     els = spark.createDataFrame(rows, "page_id long, at long, pos int, tag string, elem_id string, value string, text string, ancestors array<int>")
     els = els.withColumn("fetched_at", F.timestamp_seconds("at"))
     assert terms(els).count() == 0 and terms(els.filter("page_id = 1")).count() == 1
+
+
+def test_latest_subject_page_counts_even_when_empty(spark):
+    # made-up elements of two subject pages of one term, the later one without options
+    rows = [(1, 1, 5, "select", "subj_id", None, "", []), (1, 1, 6, "option", None, "CS", "Computing", [5]),
+            (2, 2, 5, "select", "subj_id", None, "", [])]
+    els = spark.createDataFrame(rows, "page_id long, at long, pos int, tag string, elem_id string, value string, text string, ancestors array<int>")
+    els = els.withColumns({"fetched_at": F.timestamp_seconds("at"), "term_in": F.lit("202601"), "one_subj": F.lit("")})
+    active = spark.createDataFrame([("202601",)], "term_id string")
+    assert subjects(els, active).count() == 0 and [r.id for r in subjects(els.filter("page_id = 1"), active).collect()] == ["CS"]
