@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = ["term_id", "instructor", "day", "start_time", "end_time", "crn", "sec", "building", "room"]
@@ -57,3 +57,42 @@ def offering_history(enrollment: DataFrame) -> DataFrame:
             .groupBy("subject", "number")
             .agg(F.sort_array(F.collect_set("term_id")).alias("terms"), F.sort_array(F.collect_set("title")).alias("titles"),
                  F.count_distinct(section).alias("sections")))
+
+
+def course_weeks(meetings: DataFrame) -> DataFrame:
+    """Per course (term, subject and number, whatever its titles): its number of sections and their distinct weeks.
+
+    ``meetings`` are day-exploded enrollment rows with the course's subject and number.  A section is a distinct crn
+    and section code; its week is the sorted set of its meetings that have a day and a length.  Sections that meet at
+    the same times share one week, so a course holds as many weeks as its timetable differs.  A course
+    with a section that never meets has no row: that section can always be taken.
+    """
+    course = ["term_id", "subject", "number"]
+    meets = F.when((F.col("day") != "X") & (F.col("end_time") > F.col("start_time")), F.struct("day", "start_time", "end_time"))
+    sections = (meetings.filter(F.col("subject").isNotNull() & F.col("number").isNotNull() & F.col("crn").isNotNull())
+                .groupBy(*course, "crn", "sec").agg(F.sort_array(F.collect_set(meets)).alias("week")))
+    return (sections.groupBy(*course)
+            .agg(F.count("*").alias("sections"), F.collect_set("week").alias("weeks"), F.min(F.struct(F.size("week").alias("size"), "week")).alias("shortest"))
+            .filter("shortest.size > 0").select(*course, "sections", "weeks", F.col("shortest.week").alias("shortest")))
+
+
+def course_clashes(weeks: DataFrame) -> DataFrame:
+    """Pairs of courses of one subject and term of which every section of one clashes with every section of the other.
+
+    ``weeks`` are ``course_weeks``.  The shortest weeks of two such courses must clash too, so only courses whose
+    shortest weeks meet in the same hour of a day are compared in full.  Meetings that only touch do not clash.
+    """
+    hours = F.sequence(F.substring("m.start_time", 1, 2).cast("int"), F.substring("m.end_time", 1, 2).cast("int"))
+    busy = (weeks.select("term_id", "subject", "number", F.explode("shortest").alias("m"))
+            .select("term_id", "subject", "number", "m", F.explode(hours).alias("hour")).select("*", F.col("m.day").alias("day")))
+    other = busy.withColumnsRenamed({"number": "other_number", "m": "n"})
+    near = (busy.join(other, ["term_id", "subject", "day", "hour"]).filter((F.col("number") < F.col("other_number")) & _clash(F.col("m"), F.col("n")))
+            .select("term_id", "subject", "number", "other_number").distinct())
+    others = weeks.select("term_id", "subject", F.col("number").alias("other_number"), F.col("sections").alias("other_sections"), F.col("weeks").alias("other_weeks"))
+    always = F.forall("weeks", lambda a: F.forall("other_weeks", lambda b: F.exists(a, lambda m: F.exists(b, lambda n: _clash(m, n)))))
+    return (near.join(weeks.drop("shortest"), ["term_id", "subject", "number"]).join(others, ["term_id", "subject", "other_number"])
+            .filter(always).select("term_id", "subject", "number", "other_number", "sections", "other_sections"))
+
+
+def _clash(m: Column, n: Column) -> Column:
+    return (m["day"] == n["day"]) & (m["start_time"] < n["end_time"]) & (n["start_time"] < m["end_time"])

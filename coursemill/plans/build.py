@@ -17,7 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.operators import catalog_diff, discovery, feed_versions, feeds, listings, nest, normalize, quality, schedules
+from coursemill.operators import catalog_diff, discovery, feed_versions, feeds, listings, nest, normalize, quality, schedules, text_history
 from coursemill.session import work_root
 from coursemill.sinks.files import remove_own_folder
 from coursemill.sources import tables
@@ -161,6 +161,11 @@ class CatalogBuild:
     def rejected_titles(self) -> DataFrame:
         return listings.rejected_titles(self.listing_cells)
 
+    @cached_property
+    def catalog_text_history(self) -> DataFrame:
+        versions = self._keep(text_history.page_versions(self.course_fetches))
+        return text_history.text_history(text_history.version_entries(self.course_fetches, versions), versions)
+
     @cached_property
     def requested_cells(self) -> DataFrame:
         """Cells of the listing pages a request pairs with: only those are parsed."""
@@ -300,6 +305,11 @@ class CatalogBuild:
     def free_rooms(self) -> DataFrame:
         return schedules.free_rooms(self.day_explode)
 
+    @cached_property
+    def course_clashes(self) -> DataFrame:
+        meetings = normalize.day_explode(self.enrollment, extra=["subject", "number"])
+        return schedules.course_clashes(self._keep(schedules.course_weeks(meetings)))
+
     @cached_property
     def offering_history(self) -> DataFrame:
         return schedules.offering_history(self.enrollment)

@@ -78,6 +78,7 @@ listing_cells = _step("listing_cells", "Listing-table cells of every good course
 title_parse = _step("title_parses", "Distinct title-cell texts split into subject, number and title.")
 carry_title = _step("carry_title", "Course in force at every description cell.")
 scraped_courses = _step("scraped_courses", "Courses and cleaned descriptions of every good course page.")
+catalog_text_history = _step("catalog_text_history", "Every wording of a course entry with the spans in which it stood.")
 rejected_titles = _step("rejected_titles", "Title cells failing the pattern and the descriptions lost behind them.")
 subject_coverage = _step("subject_coverage", "Per listed subject: pages, descriptions, courses and rejected titles.")
 description_fanout = _step("description_fanout", "Course keys with repeated or differing descriptions.")
@@ -122,6 +123,7 @@ catalog_meetings_flat = _step("catalog_meetings_flat", "The catalog flattened to
 # ------------------------------------------------- schedules and quality ----
 instructor_schedule = _step("instructor_schedule", "Every instructor's weekly blocks, marking those that overlap.")
 free_rooms = _step("free_rooms", "When each room is free on the days it is used.")
+course_clashes = _step("course_clashes", "Courses of one subject that nobody can take in the same term.")
 offering_history = _step("offering_history", "Terms, titles and section count of every course number.")
 enrollment_profile = _step("enrollment_profile", "Per term: loaded rows and the quirks that change the catalog.")
 null_key_courses = _step("null_key_courses", "Courses with a NULL key and the sections they lose.")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from coursemill.operators.discovery import listing_fetch_history
-from coursemill.operators.schedules import free_rooms, instructor_schedule, offering_history
+from coursemill.operators.schedules import course_clashes, course_weeks, free_rooms, instructor_schedule, offering_history
 
 MEETING = "term_id string, instructor string, day string, start_time string, end_time string, crn long, sec string, building string, room string"
 
@@ -67,3 +67,25 @@ def test_fetch_history_by_hand(spark):
     fetches = spark.createDataFrame(rows, "url string, page_id long, at long, http_status int").selectExpr("*", "timestamp_seconds(at) AS fetched_at")
     got = {r.page_id: (r.attempt, r.used) for r in listing_fetch_history(fetches).collect()}
     assert got == {1: (1, False), 2: (2, False), 3: (3, True), 4: (4, False), 5: (1, False)}
+
+
+def test_course_clashes_against_all_pairs(spark):
+    rng = random.Random(4)
+    clock = lambda: f"{rng.randint(8, 10):02d}:{rng.choice(['00', '30', '50'])}:00"
+    rows = []
+    for term, subject, number in [(t, s, n) for t in ("1", "2") for s in ("CS", "cs", None) for n in ("10", "010", "20", "30", "9", None)]:
+        for section in range(rng.randint(1, 2)):
+            rows += [(term, subject, number, rng.choice([section, section, 7, None]), rng.choice(["A", None]), rng.choice("MMMMMMTTX"),
+                      clock(), rng.choice(["11:00:00", "11:00:00", "11:00:00", clock()])) for _ in range(rng.randint(1, 4))]
+    rows += rows[:9]
+    courses: dict = {}
+    for term, subject, number, crn, sec, *meeting in rows:
+        if None not in (subject, number, crn):
+            week = courses.setdefault((term, subject, number), {}).setdefault((crn, sec), set())
+            week |= {tuple(meeting)} if meeting[0] != "X" and meeting[2] > meeting[1] else set()
+    meets = lambda a, b: any(m[0] == n[0] and m[1] < n[2] and n[1] < m[2] for m in a for n in b)
+    want = [(*a, b[2], len(courses[a]), len(courses[b])) for a in courses for b in courses if a[:2] == b[:2] and a[2] < b[2]
+            and all(meets(x, y) for x in courses[a].values() for y in courses[b].values())]
+    columns = "term_id string, subject string, number string, crn long, sec string, day string, start_time string, end_time string"
+    assert len(want) > 3
+    assert sorted(map(tuple, course_clashes(course_weeks(spark.createDataFrame(rows, columns))).collect())) == sorted(want)
