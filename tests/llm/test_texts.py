@@ -214,6 +214,20 @@ def test_word_model_learns_from_every_text(spark, monkeypatch):
     assert learned == [4000 * 4 - sum(len(r.learn_ids) > 0 for r in coded)]  # every pair of neighbours in each part
 
 
+def test_cached_ranges_do_not_change_the_updates(monkeypatch):
+    codes = np.random.default_rng(8).integers(0, 40, 3000).astype(np.uint8)
+    codes[-1] = 0
+    classes = np.arange(maxent.CODES)
+    first = np.zeros((1 << maxent.TABLE_BITS, maxent.CLASSES), np.float32)
+    second = np.zeros((*first.shape, maxent.MEMBERS), np.float32)
+    model = maxent.WordModel(classes // maxent.MEMBERS, classes % maxent.MEMBERS, first, second)
+    found = []
+    for size in (64, 1 << 20):
+        monkeypatch.setattr(maxent, "CACHED", size)
+        found.append(maxent._updated(model, (first, second), codes, 1)[0])
+    assert found[0].to_member.any() and all((a == b).all() for a, b in zip(*found))
+
+
 def test_scores_are_class_times_member_times_share():
     rng = np.random.default_rng(8)
     order = rng.permutation(maxent.CODES)
