@@ -21,7 +21,7 @@ from coursemill.llm.maxent import scored_texts
 from coursemill.llm.mixture import mixture_plan, repeated_rows, source_targets, with_repeats
 from coursemill.llm.quality import fit_quality, with_quality
 from coursemill.llm.repeated_spans import without_repeated_passages
-from coursemill.llm.segmentation import PieceTables, decode_tokens, encode_slice, with_tokens
+from coursemill.llm.segmentation import PieceTables, changed_rows, decode_tokens, encode_slice, with_tokens
 from coursemill.llm.words import text_slices
 
 LONG = "word " * 30_000
@@ -54,6 +54,15 @@ def test_tokens_match_the_library_without_dropout_and_decode_exactly(model, docu
                 assert tokens.tolist() == [t for x in library.encode(texts[part.first:part.last]) for t in x]
 
 
+def test_repeated_neighbours_are_encoded_once_with_the_same_tokens(spark, model):
+    rows = [(1, "ab cd"), (1, "ab cd"), (1, "ab ce"), (2, "ab ce"), (2, "ab ce"), (3, ""), (3, None), (1, "ab cd")]
+    ids, texts = np.array([r[0] for r in rows]), pa.array([r[1] or "" for r in rows], pa.large_string())
+    assert changed_rows(ids, texts).tolist() == [True, False, True, True, False, True, False, True]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    alone = [with_tokens(spark.createDataFrame([r], docs.schema), model, 0.3).first().tokens for r in rows]
+    assert [r.tokens for r in with_tokens(docs, model, 0.3).collect()] == alone
+
+
 def test_tokens_of_odd_texts_replace_a_clashing_column(spark, model):
     rows = with_tokens(frame(spark, ODD), model).collect()
     assert all(r.lossless for r in rows) and rows[0].tokens == [] and rows[1].tokens == []
