@@ -10,18 +10,20 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from coursemill.llm import chat, fingerprints, maxent, segmentation
+from coursemill.llm import chat, fingerprints, maxent, segmentation, word_counts
 from coursemill.llm.languages import fit_languages, viterbi, with_languages
 from coursemill.llm.maxent import scored_texts
 from coursemill.llm.mixture import mixture_plan, repeated_rows, source_targets, with_repeats
 from coursemill.llm.quality import fit_quality, with_quality
 from coursemill.llm.repeated_spans import without_repeated_passages
 from coursemill.llm.segmentation import PieceTables, changed_rows, decode_tokens, encode_slice, with_tokens
+from coursemill.llm.staging import staged
 from coursemill.llm.words import text_slices
 
 LONG = "word " * 30_000
@@ -54,6 +56,16 @@ def test_tokens_match_the_library_without_dropout_and_decode_exactly(model, docu
                 assert tokens.tolist() == [t for x in library.encode(texts[part.first:part.last]) for t in x]
 
 
+def test_blocks_of_words_are_written_in_small_row_groups(spark, monkeypatch):
+    monkeypatch.setattr(word_counts, "BLOCK_BYTES", 1)  # a block for each text
+    docs = spark.createDataFrame([(i, f"word {i}", True) for i in range(12)], "doc_id long, text string, counted boolean").coalesce(1)
+    build = word_counts.word_blocks(docs, lambda text, words: np.zeros(len(words.hash), np.int64))
+    blocks = staged(build, "blocks", word_counts.GROUP_ROWS)
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in blocks.inputFiles()]
+    sizes = [m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)]
+    assert sum(sizes) == build.count() and max(sizes) <= word_counts.GROUP_ROWS
+
+
 def test_repeated_neighbours_are_encoded_once_with_the_same_tokens(spark, model):
     rows = [(1, "ab cd"), (1, "ab cd"), (1, "ab ce"), (2, "ab ce"), (2, "ab ce"), (3, ""), (3, None), (1, "ab cd")]
     ids, texts = np.array([r[0] for r in rows]), pa.array([r[1] or "" for r in rows], pa.large_string())
