@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from html.parser import HTMLParser
 
 import datetime as dt
@@ -268,3 +269,14 @@ def test_select_keeps_only_options():
                  '<optgroup><option value="2">c</optgroup><input></select>', frozenset({"s"}))
     assert [(r[0], r[1], r[6]) for r in rows] == [
         (3, "select", "xabc"), (4, "option", "ab"), (6, "option", "c")]
+
+
+def test_a_parsed_page_is_freed_at_once():
+    """Trees with links back would wait for the garbage collector, several large pages at a time."""
+    gc.collect()
+    gc.disable()
+    try:
+        assert len(list(element_rows("<table>" + "<tr><td>a<b>c</b>" * 50, frozenset(["td"])))) == 50
+        assert not [x for x in gc.get_objects() if isinstance(x, Element)]
+    finally:
+        gc.enable()
