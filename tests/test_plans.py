@@ -52,3 +52,8 @@ def test_sections_and_blocks_share_one_shuffle(spark, small_dir):
     keyed = [line for line in exchanges if "crn#" in line or "section_id#" in line or "day#" in line]
     assert keyed and all(re.search(r"hashpartitioning\(term_id#\d+, crn#\d+L?, sec#\d+, spread#\d+", line)
                          for line in keyed)
+
+
+def test_flat_meetings_need_no_whole_documents(spark, small_dir):
+    flat = CatalogBuild.from_tables(spark, small_dir).catalog_meetings_flat
+    assert "array_repeat" not in flat._jdf.queryExecution().analyzed().toString()
