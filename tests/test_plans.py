@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from coursemill.operators import feeds
 from coursemill.plans.build import CatalogBuild
 
 
@@ -57,3 +58,20 @@ def test_sections_and_blocks_share_one_shuffle(spark, small_dir):
 def test_flat_meetings_need_no_whole_documents(spark, small_dir):
     flat = CatalogBuild.from_tables(spark, small_dir).catalog_meetings_flat
     assert "array_repeat" not in flat._jdf.queryExecution().analyzed().toString()
+
+
+def test_picking_feed_headers_shuffles_no_lines(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert "SortMergeJoin" not in _plan(CatalogBuild.from_tables(spark, small_dir).feed_headers)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_feed_lines_are_judged_once_and_loaded_ones_keep_no_text(spark, small_dir):
+    b = CatalogBuild.from_tables(spark, small_dir)
+    parsed = feeds.parse_feed_lines(b.lines, b.active_terms)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("field_count") == 1
+    assert parsed.filter("reason IS NULL AND line IS NOT NULL").isEmpty()
+    assert parsed.filter("reason IS NOT NULL AND line IS NULL").isEmpty()
