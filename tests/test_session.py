@@ -6,7 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from coursemill import session as settings
+from coursemill.plans import queries
 from coursemill.session import output_root, work_root
+from coursemill.streaming import jobs as streams
 
 
 def _session(master: str, warehouse: str, checkpoints: str | None):
@@ -33,3 +36,16 @@ def test_a_warehouse_that_was_set_is_used():
 def test_a_cluster_without_any_shared_folder_is_refused():
     with pytest.raises(ValueError, match="all machines share"):
         output_root(_session("yarn", "file:/home/job/spark-warehouse", None))
+
+
+WRITING = [
+    queries.export_catalog_partitioned,
+]
+
+
+@pytest.mark.parametrize("query", WRITING, ids=lambda q: q.__name__)
+def test_writing_queries_need_no_warehouse_on_a_cluster(spark, small_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(settings, "_on_this_machine_only", lambda spark, path: True)
+    monkeypatch.setattr(settings, "_checkpoint_dir", lambda spark: f"file://{tmp_path}")
+    assert query(spark, small_dir).count() > 0
+    assert any((tmp_path / "coursemill-output").rglob("*.*"))
