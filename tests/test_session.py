@@ -41,6 +41,7 @@ def test_a_cluster_without_any_shared_folder_is_refused():
 WRITING = [
     queries.export_catalog_partitioned,
     queries.export_repaired_csv,
+    queries.export_subjects_json,
 ]
 
 
