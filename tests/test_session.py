@@ -42,6 +42,7 @@ WRITING = [
     queries.export_catalog_partitioned,
     queries.export_repaired_csv,
     queries.export_subjects_json,
+    queries.export_catalog_json,
 ]
 
 
