@@ -43,6 +43,7 @@ WRITING = [
     queries.export_repaired_csv,
     queries.export_subjects_json,
     queries.export_catalog_json,
+    queries.export_terms_json,
 ]
 
 
