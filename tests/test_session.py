@@ -44,6 +44,7 @@ WRITING = [
     queries.export_subjects_json,
     queries.export_catalog_json,
     queries.export_terms_json,
+    queries.ingest_course_descriptions,
 ]
 
 
