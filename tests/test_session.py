@@ -45,6 +45,7 @@ WRITING = [
     queries.export_catalog_json,
     queries.export_terms_json,
     queries.ingest_course_descriptions,
+    queries.ingest_enrollment,
 ]
 
 
