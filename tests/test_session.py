@@ -46,6 +46,7 @@ WRITING = [
     queries.export_terms_json,
     queries.ingest_course_descriptions,
     queries.ingest_enrollment,
+    queries.publish_catalog,
 ]
 
 
