@@ -47,6 +47,7 @@ WRITING = [
     queries.ingest_course_descriptions,
     queries.ingest_enrollment,
     queries.publish_catalog,
+    queries.refresh_catalog_terms,
 ]
 
 
