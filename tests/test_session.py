@@ -48,6 +48,7 @@ WRITING = [
     queries.ingest_enrollment,
     queries.publish_catalog,
     queries.refresh_catalog_terms,
+    streams.stream_catalog_refresh,
 ]
 
 
