@@ -49,6 +49,7 @@ WRITING = [
     queries.publish_catalog,
     queries.refresh_catalog_terms,
     streams.stream_catalog_refresh,
+    queries.republish_catalog,
 ]
 
 
