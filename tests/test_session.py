@@ -50,6 +50,7 @@ WRITING = [
     queries.refresh_catalog_terms,
     streams.stream_catalog_refresh,
     queries.republish_catalog,
+    streams.stream_course_descriptions,
 ]
 
 
