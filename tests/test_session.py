@@ -51,6 +51,7 @@ WRITING = [
     streams.stream_catalog_refresh,
     queries.republish_catalog,
     streams.stream_course_descriptions,
+    streams.stream_enrollment_ingest,
 ]
 
 
