@@ -52,6 +52,7 @@ WRITING = [
     queries.republish_catalog,
     streams.stream_course_descriptions,
     streams.stream_enrollment_ingest,
+    streams.stream_page_store,
 ]
 
 
