@@ -55,6 +55,20 @@ def test_sections_and_blocks_share_one_shuffle(spark, small_dir):
                          for line in keyed)
 
 
+def test_blocks_are_grouped_before_they_meet_the_sections(spark, small_dir):
+    schedules = CatalogBuild.from_tables(spark, small_dir).section_schedules
+    keys = re.findall(r"Aggregate \[(.*?)\]", schedules._jdf.queryExecution().optimizedPlan().toString())
+    assert keys and not any("section_id#" in k or "course_id#" in k for k in keys)
+    exchanges = [line for line in _plan(schedules).split("\n") if "Exchange hashpartitioning(" in line]
+    assert exchanges and all(re.search(r"hashpartitioning\(term_id#\d+, crn#\d+L?, sec#\d+, spread#\d+", line) for line in exchanges)
+
+
+def test_times_are_read_once_per_enrollment_row(spark, small_dir):
+    plan = CatalogBuild.from_tables(spark, small_dir).day_explode._jdf.queryExecution().optimizedPlan().toString()
+    repeated, _, once = plan.partition("Generate ")
+    assert "RLIKE" in once and "RLIKE" not in repeated
+
+
 def test_flat_meetings_need_no_whole_documents(spark, small_dir):
     flat = CatalogBuild.from_tables(spark, small_dir).catalog_meetings_flat
     assert "array_repeat" not in flat._jdf.queryExecution().analyzed().toString()
