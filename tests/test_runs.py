@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from coursemill.operators.catalog_diff import catalog_diff
+from coursemill.operators.catalog_diff import catalog_diff, changed_rows
 from coursemill.operators.feed_versions import feed_freshness, lines_as_of, seat_changes
 from coursemill.plans import jobs, queries
 from coursemill.plans.build import CatalogBuild
@@ -77,6 +77,21 @@ def test_order_repeats_and_counts_are_no_difference(spark):
                    "4": ("removed", True, True, 1, 0), "6": ("added", True, True, 0, 1)}
 
 
+def test_only_rows_that_can_make_a_difference_are_built_again(spark):
+    row = lambda number, crn, seats=5, room="1", title="Logic": ("CS", number, title, crn, "A", 9, seats, "08:00", "09:00", "M W", "HALL", room, "Doe, A")
+    before = [row("1", 1), row("2", 2), row("3", 3), row("3", 3, room="2"), row("4", None), row("4", None, seats=7), row("5", None), row("6", 6, title=None)]
+    after = [row("1", 1, seats=6), row("2", 2, room="9"), row("3", 3), row("4", None), row("6", 6, title=None), row("7", None)]
+    pages = spark.createDataFrame([], "page_id long, url string, fetched_at timestamp, http_status int, html string")
+    described = spark.createDataFrame([("202601", "CS", "1", "One.")], "term_id string, subject string, number string, description string")
+    runs = [CatalogBuild(pages, pages, spark.createDataFrame([], LINE)).use(
+        enrollment=spark.createDataFrame([("202601", "u", n, *r) for n, r in enumerate(rows)], COLS), course_descriptions=described) for rows in (before, after)]
+    changed = changed_rows(runs[0].enrollment, runs[1].enrollment).filter("crn is not null").collect()
+    assert {(r.number, r.room, r.old, r.new) for r in changed} == {("2", "1", True, False), ("2", "9", False, True), ("3", "1", True, True), ("3", "2", True, False)}
+    got = {tuple(r) for r in runs[0].changes_to(runs[1]).collect()}
+    assert got == {tuple(r) for r in catalog_diff(runs[0].catalog_facts, runs[1].catalog_facts).collect()}
+    assert {(r[2], r[4]) for r in got} == {("2", "changed"), ("3", "changed"), ("5", "removed"), ("7", "added")}
+
+
 def test_catalog_diff_against_whole_documents(spark, odd_dir):
     runs = []
     for until in (queries.EARLIER_RUN, None):
