@@ -97,6 +97,12 @@ def test_every_occurrence_of_a_word_has_its_own_draws(model, monkeypatch):
     assert np.array_equal(tokens, alone[0]) and np.array_equal(sizes, alone[1])
 
 
+def test_shares_of_all_choices_add_up_to_one():
+    logits = np.random.default_rng(0).normal(0, 30, (50, maxent.CLASSES)).astype(np.float32)
+    shares = [np.exp(maxent._log_shares(logits, np.full(50, choice))) for choice in range(maxent.CLASSES)]
+    assert np.allclose(np.sum(shares, 0), 1, atol=1e-5) and (np.argmax(shares, 0) == logits.argmax(1)).all()
+
+
 def test_languages_of_held_out_documents_and_odd_texts(spark, documents):
     fitted = fit_languages(documents.filter("doc_id % 2 = 0"))
     held = with_languages(documents.filter("doc_id % 2 = 1"), fitted)
